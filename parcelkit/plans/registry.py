@@ -5,7 +5,7 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from parcelkit.plans import eda, listings
+from parcelkit.plans import eda, features, listings
 
 JOBS = {
     "clean_flats": listings.clean_flats,
@@ -39,4 +39,15 @@ JOBS = {
     "iqr_outliers": eda.iqr_outliers,
     "repair_area_units": eda.repair_area_units,
     "area_per_room_screen": eda.area_per_room_screen,
+    "extract_areas": features.extract_areas,
+    "additional_room_flags": features.additional_room_flags,
+    "age_possession_classes": features.age_possession_classes,
+    "furnishing_counts": features.furnishing_counts,
+    "kmeans_elbow": features.kmeans_elbow,
+    "furnishing_clusters": features.furnishing_clusters,
+    "fill_features_from_projects": features.fill_features_from_projects,
+    "amenity_matrix": features.amenity_matrix,
+    "luxury_scores": features.luxury_scores,
+    "luxury_and_floor_bands": features.luxury_and_floor_bands,
+    "engineer_features": features.engineer_features,
 }
