@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from parcelkit.operators.joins import is_small, sized_join
 
 DEFAULT_BUCKETS = 64
+IN_MEMORY_DISTINCT_VALUES = 1_000_000
 _G0 = "_g0"
 
 
@@ -72,12 +73,28 @@ def grouped_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    max_in_memory_values: int = IN_MEMORY_DISTINCT_VALUES,
 ) -> DataFrame:
     """Exact quantiles per group: columns ``group_cols…, p, value, n``.
 
     ``value`` interpolates linearly between the order statistics at
     floor((n − 1)·p) and the next one. Groups with no non-null value are absent.
+
+    A cheap count of distinct (group, value) pairs picks the plan: when they are
+    few, one ``percentile`` aggregate (its buffers hold distinct values with
+    counts) is exact and fastest; beyond that the bucketed rank plan runs, which
+    never holds more than one bucket of one group in a task.
     """
+    keys = list(group_cols)
+    counts = df.filter(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    if is_small(counts, max_in_memory_values):
+        p_arr = F.array(*[F.lit(float(p)) for p in probs])
+        agg = counts.groupBy(*keys).agg(
+            F.sum("_c").alias("n"),
+            F.percentile(F.col(value_col).cast("double"), [float(p) for p in probs], F.col("_c")).alias("_q"),
+        )
+        z = agg.select(*keys, "n", F.posexplode(F.arrays_zip(p_arr.alias("p"), F.col("_q").alias("v"))))
+        return z.select(*keys, F.col("col.p").alias("p"), F.col("col.v").alias("value"), "n")
     ranks, offsets, g = value_ranks(df, value_col, group_cols, buckets)
     sizes = offsets.groupBy(*g).agg(F.sum("_btot").alias("n"))
     p_arr = F.array(*[F.lit(float(p)) for p in probs])

@@ -21,6 +21,7 @@ from parcelkit.functions.literals import parse_list, parse_list_or_empty
 from parcelkit.functions.text import clean_name
 from parcelkit.operators.joins import is_small, skew_aware_lookup
 from parcelkit.plans.listings import listings
+from parcelkit.session import cut_lineage
 from parcelkit.sources import read_table
 
 KEY = ["property_id", "property_type"]
@@ -369,7 +370,7 @@ def engineer(df: DataFrame, projects: DataFrame, weights: DataFrame) -> DataFram
     out = with_areas(df).withColumns(room_flags()).withColumn("agePossession", age_class())
     out = with_luxury_score(fill_features(out, projects), weights)
     out = with_furnishing_type(out)
-    return out.select(*ENGINEERED_COLUMNS)
+    return cut_lineage(out.select(*ENGINEERED_COLUMNS))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from parcelkit.plans import eda, features, listings
+from parcelkit.plans import eda, features, listings, repair
 
 JOBS = {
     "clean_flats": listings.clean_flats,
@@ -50,4 +50,15 @@ JOBS = {
     "luxury_scores": features.luxury_scores,
     "luxury_and_floor_bands": features.luxury_and_floor_bands,
     "engineer_features": features.engineer_features,
+    "apply_ad_fixes": repair.apply_ad_fixes,
+    "treat_outliers": repair.treat_outliers,
+    "area_ratio_medians": repair.area_ratio_medians,
+    "impute_built_up_area": repair.impute_built_up_area,
+    "impute_age_by_mode": repair.impute_age_by_mode,
+    "impute_listings": repair.impute_listings,
+    "build_model_table": repair.build_model_table,
+    "ordinal_codes": repair.ordinal_codes,
+    "standardize_numeric": repair.standardize_numeric,
+    "sector_target_encoding": repair.sector_target_encoding,
+    "holdout_split": repair.holdout_split,
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -36,12 +38,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running iterative jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage every executor can reach")
+        # A single-machine session: its own scratch folder is reachable by every task.
+        configured = tempfile.mkdtemp(prefix="parcelkit-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
+    """Reliable checkpoint into the shared checkpoint folder.
+
+    Used at stage boundaries of the multi-stage jobs: the stage output is written
+    once, later stages read it back (no recomputation, a short plan), and a lost
+    executor costs only the tasks of the current stage.
+    """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
