@@ -102,12 +102,9 @@ def age_possession_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def furnishing_entries(c: str = "furnishDetails") -> Column:
-    """Array of struct(item, count) from a furnishing list: 'No X' → 0, 'n X' → n, 'X' → 1.
-
-    Later repeats of an item are dropped, so its first occurrence counts.
-    """
+    """Array of struct(item, count) from a furnishing list: 'No X' → 0, 'n X' → n, 'X' → 1."""
     items = F.filter(parse_list_or_empty(c), lambda s: s.isNotNull())
-    parsed = F.transform(
+    return F.transform(
         items,
         lambda s: F.struct(
             F.regexp_replace(F.regexp_replace(s, r"^No ", ""), r"^[0-9]+ ", "").alias("item"),
@@ -117,12 +114,17 @@ def furnishing_entries(c: str = "furnishDetails") -> Column:
             .alias("count"),
         ),
     )
-    # Keep the first entry of each item: an entry survives if no earlier entry has its name.
-    indexed = F.transform(parsed, lambda e, i: F.struct(e["item"].alias("item"), e["count"].alias("count"), i.alias("i")))
-    first_only = F.filter(
-        indexed, lambda e: ~F.exists(indexed, lambda o: (o["item"] == e["item"]) & (o["i"] < e["i"]))
-    )
-    return F.transform(first_only, lambda e: F.struct(e["item"].alias("item"), e["count"].alias("count")))
+
+
+def with_furnishing_map(df: DataFrame, c: str = "furnishDetails", out: str = "_fm") -> DataFrame:
+    """Add a map item → count; when an item repeats, its first occurrence counts.
+
+    The parsed entries are a column of their own, so the list is parsed once per row.
+    """
+    parsed = df.withColumn("_fe", furnishing_entries(c))
+    names = F.array_distinct(F.col("_fe")["item"])
+    firsts = F.transform(names, lambda n: F.filter(F.col("_fe"), lambda e: e["item"] == n)[0]["count"])
+    return parsed.withColumn(out, F.map_from_arrays(names, firsts)).drop("_fe")
 
 
 def furnishing_vocabulary(df: DataFrame, c: str = "furnishDetails") -> list[str]:
@@ -133,45 +135,54 @@ def furnishing_vocabulary(df: DataFrame, c: str = "furnishDetails") -> list[str]
     return sorted(r[0] for r in names.collect())
 
 
-def furnishing_count_array(vocab: Sequence[str], c: str = "furnishDetails") -> Column:
-    """Counts per vocabulary item, in vocabulary order (0 when absent)."""
-    entries = furnishing_entries(c)
-    m = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["item"], e["count"])))
-    return F.array(*[F.coalesce(F.try_element_at(m, F.lit(v)), F.lit(0)) for v in vocab])
+def with_furnishing_counts(df: DataFrame, vocab: Sequence[str], c: str = "furnishDetails", out: str = "_fc") -> DataFrame:
+    """Add an array of counts per vocabulary item, in vocabulary order (0 when absent)."""
+    m = with_furnishing_map(df, c, "_fm")
+    counts = F.array(*[F.coalesce(F.try_element_at(F.col("_fm"), F.lit(v)), F.lit(0)) for v in vocab])
+    return m.withColumn(out, counts).drop("_fm")
 
 
 def furnishing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing and furnishing item with its count."""
     df = listings(spark, data_dir)
     vocab = furnishing_vocabulary(df)
-    counts = furnishing_count_array(vocab)
     v = F.array(*[F.lit(x) for x in vocab])
-    return df.select(*KEY, F.explode(F.arrays_zip(v.alias("item"), counts.alias("count"))).alias("e")).select(
+    counted = with_furnishing_counts(df, vocab)
+    return counted.select(*KEY, F.explode(F.arrays_zip(v.alias("item"), F.col("_fc").alias("count"))).alias("e")).select(
         *KEY, F.col("e.item").alias("item"), F.col("e.count").cast("int").alias("count")
     )
 
 
 def scaled_counts(df: DataFrame, vocab: Sequence[str], counts_col: str = "_fc") -> tuple[DataFrame, int]:
     """z-score each count column with its population std (constant columns give 0);
-    returns the frame with a ``features`` vector and the number of non-constant items."""
+    returns the frame with a ``features`` vector and the number of non-constant items.
+
+    The per-item statistics come from one aggregate over (item position, count)
+    pairs, so the count array is read once per row.
+    """
     n_items = len(vocab)
-    stats = df.agg(
-        *[F.avg(F.col(counts_col)[i]).alias(f"m{i}") for i in range(n_items)],
-        *[F.stddev_pop(F.col(counts_col)[i]).alias(f"s{i}") for i in range(n_items)],
-    ).first()
-    means = [float(stats[f"m{i}"] or 0.0) for i in range(n_items)]
-    stds = [float(stats[f"s{i}"] or 0.0) for i in range(n_items)]
-    z = [
-        ((F.col(counts_col)[i] - F.lit(means[i])) / F.lit(stds[i])) if stds[i] > 0 else F.lit(0.0)
-        for i in range(n_items)
-    ]
-    out = df.withColumn("features", array_to_vector(F.array(*[e.cast("double") for e in z])))
+    stats = (
+        df.select(F.posexplode(counts_col).alias("pos", "x"))
+        .groupBy("pos")
+        .agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
+        .collect()
+    )
+    by_pos = {r["pos"]: r for r in stats}
+    means = [float(by_pos[i]["m"] or 0.0) if i in by_pos else 0.0 for i in range(n_items)]
+    stds = [float(by_pos[i]["s"] or 0.0) if i in by_pos else 0.0 for i in range(n_items)]
+    mean_arr = F.array(*[F.lit(m) for m in means])
+    inv_arr = F.array(*[F.lit(1.0 / s if s > 0 else 0.0) for s in stds])
+    z = F.transform(
+        F.col(counts_col),
+        lambda x, i: (x.cast("double") - F.element_at(mean_arr, i + 1)) * F.element_at(inv_arr, i + 1),
+    )
+    out = df.withColumn("features", array_to_vector(z))
     return out, sum(1 for s in stds if s > 0)
 
 
 def _furnishing_points(df: DataFrame) -> tuple[DataFrame, list[str], int]:
     vocab = furnishing_vocabulary(df)
-    pts = df.withColumn("_fc", furnishing_count_array(vocab))
+    pts = with_furnishing_counts(df, vocab)
     pts, non_constant = scaled_counts(pts, vocab)
     return pts, vocab, non_constant
 
