@@ -5,7 +5,7 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from parcelkit.plans import eda, features, listings, repair
+from parcelkit.plans import eda, features, listings, recommender, repair
 
 JOBS = {
     "clean_flats": listings.clean_flats,
@@ -61,4 +61,12 @@ JOBS = {
     "standardize_numeric": repair.standardize_numeric,
     "sector_target_encoding": repair.sector_target_encoding,
     "holdout_split": repair.holdout_split,
+    "project_price_configs": recommender.project_price_configs,
+    "project_price_matrix": recommender.project_price_matrix,
+    "landmark_distances": recommender.landmark_distances,
+    "facility_tfidf": recommender.facility_tfidf,
+    "recommend_by_facilities": recommender.recommend_by_facilities,
+    "price_profile_similarity": recommender.price_profile_similarity,
+    "location_similarity": recommender.location_similarity,
+    "recommend_projects": recommender.recommend_projects,
 }
