@@ -5,7 +5,7 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from parcelkit.plans import eda, features, listings, recommender, repair
+from parcelkit.plans import eda, features, listings, models, recommender, repair
 
 JOBS = {
     "clean_flats": listings.clean_flats,
@@ -69,4 +69,18 @@ JOBS = {
     "price_profile_similarity": recommender.price_profile_similarity,
     "location_similarity": recommender.location_similarity,
     "recommend_projects": recommender.recommend_projects,
+    "linear_price_fit": models.linear_price_fit,
+    "ridge_price_fit": models.ridge_price_fit,
+    "lasso_price_fit": models.lasso_price_fit,
+    "decision_tree_price_model": models.decision_tree_price_model,
+    "random_forest_price_model": models.random_forest_price_model,
+    "gbt_price_model": models.gbt_price_model,
+    "cross_validate_price": models.cross_validate_price,
+    "train_price_model": models.train_price_model,
+    "predict_prices": models.predict_prices,
+    "price_insights": models.price_insights,
+    "effect_sizes": models.effect_sizes,
+    "standardized_coefficients": models.standardized_coefficients,
+    "tree_importances": models.tree_importances,
+    "recursive_feature_elimination": models.recursive_feature_elimination,
 }
