@@ -6,6 +6,7 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 from parcelkit.plans import eda, features, listings, models, recommender, repair
+from parcelkit.streaming import ingest
 
 JOBS = {
     "clean_flats": listings.clean_flats,
@@ -69,6 +70,8 @@ JOBS = {
     "price_profile_similarity": recommender.price_profile_similarity,
     "location_similarity": recommender.location_similarity,
     "recommend_projects": recommender.recommend_projects,
+    "ingest_listing_stream": ingest.ingest_listing_stream,
+    "scrape_volume_by_day": ingest.scrape_volume_by_day,
     "linear_price_fit": models.linear_price_fit,
     "ridge_price_fit": models.ridge_price_fit,
     "lasso_price_fit": models.lasso_price_fit,
