@@ -463,3 +463,50 @@ __all__ = [
     "top_k",
     "value_counts",
 ]
+
+
+def bootstrap_mean_interval(
+    df: DataFrame, group_col: str, value_col: str, n_boot: int = 1000, seed: int = 42, level: float = 0.95
+) -> DataFrame:
+    """Percentile bootstrap interval of the group mean (Poisson bootstrap).
+
+    Each distinct (group, value) with multiplicity c gets, per replicate, a
+    Poisson(c) weight drawn from a generator seeded by the seed and a hash of
+    the pair, so results do not depend on partitioning. Weighted sums are
+    combined per partition in Arrow batches and then per (group, replicate);
+    only groups × replicates rows are shuffled, never the rows of a group.
+    """
+    import numpy as np
+    import pandas as pd
+
+    base = df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("x")).dropna()
+    counts = base.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c")).withColumn(
+        "h", F.xxhash64(F.lit(seed), F.col("g"), F.col("x"))
+    )
+    g_type = counts.schema["g"].dataType.simpleString()
+
+    def weigh(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for g, x, c, h in zip(pdf["g"], pdf["x"], pdf["c"], pdf["h"]):
+                rng = np.random.default_rng([seed & 0xFFFFFFFF, int(h) & 0xFFFFFFFFFFFFFFFF])
+                w = rng.poisson(float(c), n_boot).astype(float)
+                sw, swx = acc.get(g, (np.zeros(n_boot), np.zeros(n_boot)))
+                acc[g] = (sw + w, swx + w * x)
+        for g, (sw, swx) in acc.items():
+            yield pd.DataFrame({"g": [g] * n_boot, "rep": np.arange(n_boot), "sw": sw, "swx": swx})
+
+    partial = counts.mapInPandas(weigh, f"g {g_type}, rep long, sw double, swx double")
+    reps = partial.groupBy("g", "rep").agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx")).filter(F.col("sw") > 0)
+    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
+    bounds = reps.groupBy("g").agg(
+        F.percentile(F.col("swx") / F.col("sw"), [lo, hi]).alias("_b")
+    )
+    exact = base.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
+    return exact.join(bounds, "g", "left").select(
+        F.col("g").alias(group_col),
+        "n",
+        F.col("mean").alias(f"mean_{value_col}"),
+        F.col("_b")[0].alias("lower"),
+        F.col("_b")[1].alias("upper"),
+    )

@@ -228,3 +228,8 @@ def area_per_room_screen(spark: SparkSession, data_dir: str, cutoff: float = 183
     return st.attach_row(flagged, q).select(
         "property_id", "property_type", "area", "bedRoom", "area_per_room", "q02"
     )
+
+
+def bootstrap_price_intervals(spark: SparkSession, data_dir: str, n_boot: int = 1000, seed: int = 42) -> DataFrame:
+    """95 % bootstrap interval of mean price per bedroom count."""
+    return st.bootstrap_mean_interval(listings(spark, data_dir), "bedRoom", "price", n_boot, seed)

@@ -482,3 +482,31 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int
     rows = [(f, True, 1, float(imp[f])) for f in remaining]
     rows += [(f, False, 2 + i, None) for i, f in enumerate(reversed(removed))]
     return spark.createDataFrame(rows, "feature string, selected boolean, rank int, importance double")
+
+
+def pca_components(spark: SparkSession, data_dir: str, variance: float = 0.95) -> DataFrame:
+    """Fewest principal components of the scaled and one-hot features reaching ``variance``.
+
+    The covariance is accumulated on the executors (MLlib's Gramian aggregate);
+    only the d × d matrix of the bounded feature set reaches the driver.
+    """
+    from pyspark.ml.feature import PCA
+
+    mt = cut_lineage(build_model_table(spark, data_dir))
+    scaler = Standardizer.fit(mt, NUMERIC)
+    z = mt.select(*[scaler.column(c).alias(f"{c}_z") for c in NUMERIC], "sector", "agePossession").dropna()
+    oh = OneHotEncoder.fit(z, ["sector", "agePossession"])
+    cols = [F.col(f"{c}_z") for c in NUMERIC] + oh.columns()
+    wide = z.select(*[c.alias(f"p{i}") for i, c in enumerate(cols)])
+    names = [f"p{i}" for i in range(len(cols))]
+    trace = sum(float(v or 0.0) for v in wide.agg(*[F.var_samp(n) for n in names]).first())
+    vec = VectorAssembler(inputCols=names, outputCol="features").transform(wide)
+    model = PCA(k=len(names), inputCol="features", outputCol="pcs").fit(vec)
+    ratios = [float(r) for r in model.explainedVariance.toArray()]
+    rows, cum = [], 0.0
+    for i, r in enumerate(ratios, start=1):
+        cum += r
+        rows.append((i, r * trace, r, cum))
+        if cum >= variance - 1e-12:
+            break
+    return spark.createDataFrame(rows, "component int, explained_variance double, ratio double, cumulative_ratio double")

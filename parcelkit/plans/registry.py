@@ -40,6 +40,7 @@ JOBS = {
     "iqr_outliers": eda.iqr_outliers,
     "repair_area_units": eda.repair_area_units,
     "area_per_room_screen": eda.area_per_room_screen,
+    "bootstrap_price_intervals": eda.bootstrap_price_intervals,
     "extract_areas": features.extract_areas,
     "additional_room_flags": features.additional_room_flags,
     "age_possession_classes": features.age_possession_classes,
@@ -86,4 +87,5 @@ JOBS = {
     "standardized_coefficients": models.standardized_coefficients,
     "tree_importances": models.tree_importances,
     "recursive_feature_elimination": models.recursive_feature_elimination,
+    "pca_components": models.pca_components,
 }
