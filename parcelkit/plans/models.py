@@ -41,7 +41,26 @@ FURNISHING_NAMES = ["unfurnished", "semifurnished", "furnished"]
 SEED = 42
 # Tree growers batch more nodes per pass over the data with a larger node budget;
 # node ids are cached so deep trees do not re-route every row at every level.
-TREE_SPEED = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
+
+def _memory_mb(text: str) -> int:
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text) / (1024 * 1024))
+
+
+def _speed() -> dict:
+    return tree_speed(SparkSession.getActiveSession())
+
+
+def tree_speed(spark: SparkSession) -> dict:
+    """Node-statistics budget per pass: a quarter of the task JVM's memory, at most 1 GiB."""
+    conf = spark.sparkContext.getConf()
+    key = "spark.driver.memory" if spark.sparkContext.master.startswith("local") else "spark.executor.memory"
+    budget = max(256, min(1024, _memory_mb(conf.get(key, "1g")) // 4))
+    return {"maxMemoryInMB": budget, "cacheNodeIds": True}
 
 
 def furnishing_text(c: Column) -> Column:
@@ -123,10 +142,10 @@ def estimator(name: str, n_train: int = 1, y_std: float = 1.0):
     if name == "lasso":
         return LinearRegression(regParam=1.0, elasticNetParam=1.0, standardization=False, maxIter=200, **common)
     if name == "decision_tree":
-        return DecisionTreeRegressor(maxDepth=30, maxBins=256, minInstancesPerNode=1, seed=SEED, **TREE_SPEED, **common)
+        return DecisionTreeRegressor(maxDepth=30, maxBins=256, minInstancesPerNode=1, seed=SEED, **_speed(), **common)
     if name == "random_forest":
         return RandomForestRegressor(
-            numTrees=100, maxDepth=30, maxBins=256, featureSubsetStrategy="all", bootstrap=True, seed=SEED, **TREE_SPEED, **common
+            numTrees=100, maxDepth=30, maxBins=256, featureSubsetStrategy="all", bootstrap=True, seed=SEED, **_speed(), **common
         )
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=256, seed=SEED, **common)
@@ -241,7 +260,7 @@ def fit_price_model(df: DataFrame, n_trees: int = FINAL_TREES):
         featuresCol="features",
         labelCol="y",
         predictionCol="pred",
-        **TREE_SPEED,
+        **_speed(),
     ).fit(tr)
     return prep, forest, tr
 
@@ -414,7 +433,7 @@ def coded_design(df: DataFrame, target: str = "price") -> tuple[DataFrame, list[
     """All twelve features as ordinal codes / numbers, z-scored, raw price label ``y``."""
     codes = OrdinalEncoder.fit(df, CATEGORICAL)
     wide = df.select(
-        F.col("property_id").alias("_pid"), F.col(target).alias("y"), *[F.col(c).cast("double").alias(c) for c in NUMERIC], *[codes.column(c).alias(c) for c in CATEGORICAL]
+        F.col("property_id").alias("_pid"), F.col("property_type").alias("_ptype"), F.col(target).alias("y"), *[F.col(c).cast("double").alias(c) for c in NUMERIC], *[codes.column(c).alias(c) for c in CATEGORICAL]
     )
     return wide, list(FEATURES)
 
@@ -444,7 +463,7 @@ def standardized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_forest(n_trees: int = 100):
     return RandomForestRegressor(
-        numTrees=n_trees, maxDepth=30, maxBins=256, featureSubsetStrategy="all", bootstrap=True, seed=SEED, labelCol="y", **TREE_SPEED
+        numTrees=n_trees, maxDepth=30, maxBins=256, featureSubsetStrategy="all", bootstrap=True, seed=SEED, labelCol="y", **_speed()
     )
 
 
@@ -510,3 +529,57 @@ def pca_components(spark: SparkSession, data_dir: str, variance: float = 0.95) -
         if cum >= variance - 1e-12:
             break
     return spark.createDataFrame(rows, "component int, explained_variance double, ratio double, cumulative_ratio double")
+
+
+PERMUTATION_BUCKET_ROWS = 10_000
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 30, seed: int = SEED) -> DataFrame:
+    """Mean and std of the fall in hold-out R² when one feature is shuffled among test rows.
+
+    Each (feature, repeat) shuffle deals the test rows into hash buckets of at
+    most ~10,000 rows and permutes values inside each bucket by pairing two
+    seeded orders, so no task holds a whole test side; all shuffles are scored
+    in one pass of the forest.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.sql import Window
+
+    data, names = coded_features(spark, data_dir)
+    data = cut_lineage(data.withColumn("is_test", hash_unit(SEED, ["_pid", "_ptype"]) < F.lit(0.2)))
+    train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
+    model = importance_forest().fit(train)
+    base = regression_r2(model.transform(test))
+    n_test = test.count()
+    buckets = max(1, math.ceil(n_test / PERMUTATION_BUCKET_ROWS))
+    vals = test.select("_pid", "_ptype", "y", vector_to_array("features").alias("x"))
+    grid = spark.createDataFrame([(i, r) for i in range(len(names)) for r in range(1, repeats + 1)], "f int, r int")
+    long = vals.withColumn("_one", F.lit(1)).join(
+        F.broadcast(grid.withColumn("_one", F.lit(1))), "_one"
+    ).drop("_one")
+    long = long.withColumn("b", F.pmod(F.xxhash64(F.lit(seed), "f", "r", "_pid", "_ptype"), F.lit(buckets)))
+    part = Window.partitionBy("f", "r", "b")
+    long = long.withColumn("k_own", F.row_number().over(part.orderBy("_pid", "_ptype"))).withColumn(
+        "k_src", F.row_number().over(part.orderBy(F.xxhash64(F.lit(seed + 1), "f", "r", "_pid", "_ptype"), "_pid", "_ptype"))
+    )
+    donors = long.select("f", "r", "b", F.col("k_src").alias("k_own"), F.col("x")[F.col("f")].alias("_v"))
+    shuffled = long.join(donors, ["f", "r", "b", "k_own"]).withColumn(
+        "x", F.transform("x", lambda v, i: F.when(i == F.col("f"), F.col("_v")).otherwise(v))
+    )
+    scored = model.transform(shuffled.withColumn("features", array_to_vector("x")))
+    per = scored.groupBy("f", "r").agg(
+        (F.lit(1.0) - F.sum((F.col("y") - F.col("prediction")) ** 2) / (F.var_pop("y") * F.count(F.lit(1)))).alias("r2")
+    )
+    drops = per.groupBy("f").agg(
+        F.avg(F.lit(base) - F.col("r2")).alias("mean_drop"), F.stddev_pop(F.lit(base) - F.col("r2")).alias("std_drop")
+    ).collect()
+    by_f = {r["f"]: r for r in drops}
+    rows = [(n, float(by_f[i]["mean_drop"]), float(by_f[i]["std_drop"])) for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, "feature string, mean_drop double, std_drop double")
+
+
+def regression_r2(pred: DataFrame) -> float:
+    row = pred.agg(
+        F.sum((F.col("y") - F.col("prediction")) ** 2).alias("sse"), (F.var_pop("y") * F.count(F.lit(1))).alias("sst")
+    ).first()
+    return 1.0 - row["sse"] / row["sst"] if row["sst"] else float("nan")

@@ -88,4 +88,5 @@ JOBS = {
     "tree_importances": models.tree_importances,
     "recursive_feature_elimination": models.recursive_feature_elimination,
     "pca_components": models.pca_components,
+    "permutation_importance": models.permutation_importance,
 }
