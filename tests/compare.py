@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -91,6 +92,11 @@ def _missing(v) -> bool:
 def _eq(u, v) -> bool:
     if u is None or v is None:
         return u is None and v is None
+    if isinstance(u, (datetime.date, pd.Timestamp)) and isinstance(v, (datetime.date, pd.Timestamp)):
+        a, b = pd.Timestamp(u), pd.Timestamp(v)
+        a = a.tz_convert(None) if a.tzinfo is not None else a
+        b = b.tz_convert(None) if b.tzinfo is not None else b
+        return a == b
     if isinstance(u, (float, int, np.floating, np.integer)) and isinstance(v, (float, int, np.floating, np.integer)):
         return math.isclose(float(u), float(v), rel_tol=1e-6, abs_tol=1e-9)
     if hasattr(u, "to_pydatetime"):
