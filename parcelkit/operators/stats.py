@@ -510,3 +510,84 @@ def bootstrap_mean_interval(
         F.col("_b")[0].alias("lower"),
         F.col("_b")[1].alias("upper"),
     )
+
+
+# Alert thresholds of the column profile.
+MISSING_ALERT_SHARE = 0.05
+SKEW_ALERT = 20.0
+HIGH_CARDINALITY = 50
+
+
+def profile(df: DataFrame) -> DataFrame:
+    """Per-column profile with alerts (constant, unique, missing, skewed, high cardinality).
+
+    One wide aggregate gathers counts, distinct values, zeros, moments and text
+    lengths for every column; the most frequent value of each column comes from
+    one stacked count, reduced to its top row per column.
+    """
+    numeric = {f.name for f in df.schema.fields if f.dataType.typeName() in ("integer", "long", "double", "float", "short")}
+    strings = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
+        if f.name in numeric:
+            x = c.cast("double")
+            aggs += [
+                F.count_if(x == 0).alias(f"z{i}"),
+                F.avg(x).alias(f"m{i}"),
+                F.stddev_samp(x).alias(f"s{i}"),
+                F.min(x).alias(f"lo{i}"),
+                F.max(x).alias(f"hi{i}"),
+                F.skewness(x).alias(f"g{i}"),
+                F.count(x).alias(f"c{i}"),
+            ]
+        if f.name in strings:
+            aggs += [F.min(F.length(c)).alias(f"l0{i}"), F.max(F.length(c)).alias(f"l1{i}"), F.avg(F.length(c)).alias(f"l2{i}")]
+    wide = df.agg(*aggs)
+    structs = []
+    for i, f in enumerate(df.schema.fields):
+        num = f.name in numeric
+        txt = f.name in strings
+        nn = F.col("_rows") - F.col(f"n{i}")
+        skew = None
+        if num:
+            n = F.col(f"c{i}").cast("double")
+            skew = F.when(n >= 3, F.col(f"g{i}") * F.sqrt(n * (n - 1)) / (n - 2))
+        alerts = F.array_compact(
+            F.array(
+                F.when(F.col(f"d{i}") == 1, F.lit("constant")),
+                F.when((F.col(f"d{i}") == nn) & (nn > 1), F.lit("unique")),
+                F.when(F.col(f"n{i}") > F.col("_rows") * MISSING_ALERT_SHARE, F.lit("missing")),
+                F.when(F.abs(skew) > SKEW_ALERT, F.lit("skewed")) if num else F.lit(None).cast("string"),
+                F.when(F.col(f"d{i}") > HIGH_CARDINALITY, F.lit("high_cardinality")) if txt else F.lit(None).cast("string"),
+            )
+        )
+        structs.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(simple_type(f.dataType)).alias("data_type"),
+                F.col("_rows").alias("rows"),
+                F.col(f"n{i}").alias("nulls"),
+                (F.col(f"n{i}") / F.col("_rows")).alias("null_share"),
+                F.col(f"d{i}").alias("distinct_values"),
+                (F.col(f"z{i}") if num else F.lit(None)).cast("bigint").alias("zeros"),
+                (F.col(f"m{i}") if num else F.lit(None)).cast("double").alias("mean"),
+                (F.col(f"s{i}") if num else F.lit(None)).cast("double").alias("std"),
+                (F.col(f"lo{i}") if num else F.lit(None)).cast("double").alias("min"),
+                (F.col(f"hi{i}") if num else F.lit(None)).cast("double").alias("max"),
+                (skew if num else F.lit(None)).cast("double").alias("skewness"),
+                (F.col(f"l0{i}") if txt else F.lit(None)).cast("int").alias("min_length"),
+                (F.col(f"l1{i}") if txt else F.lit(None)).cast("int").alias("max_length"),
+                (F.col(f"l2{i}") if txt else F.lit(None)).cast("double").alias("mean_length"),
+                alerts.alias("alerts"),
+            )
+        )
+    long = wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    counts = value_counts(df, [f.name for f in df.schema.fields])
+    top = counts.withColumn(
+        "_k", F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value")))
+    ).filter(F.col("_k") == 1)
+    return long.join(
+        top.select("column_name", F.col("value").alias("top_value"), F.col("rows").alias("top_count")), "column_name", "left"
+    )

@@ -233,3 +233,8 @@ def area_per_room_screen(spark: SparkSession, data_dir: str, cutoff: float = 183
 def bootstrap_price_intervals(spark: SparkSession, data_dir: str, n_boot: int = 1000, seed: int = 42) -> DataFrame:
     """95 % bootstrap interval of mean price per bedroom count."""
     return st.bootstrap_mean_interval(listings(spark, data_dir), "bedRoom", "price", n_boot, seed)
+
+
+def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column profile of the listings table with data-quality alerts."""
+    return st.profile(listings(spark, data_dir))

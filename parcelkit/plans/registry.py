@@ -41,6 +41,7 @@ JOBS = {
     "repair_area_units": eda.repair_area_units,
     "area_per_room_screen": eda.area_per_room_screen,
     "bootstrap_price_intervals": eda.bootstrap_price_intervals,
+    "profile_listings": eda.profile_listings,
     "extract_areas": features.extract_areas,
     "additional_room_flags": features.additional_room_flags,
     "age_possession_classes": features.age_possession_classes,
