@@ -591,3 +591,51 @@ def profile(df: DataFrame) -> DataFrame:
     return long.join(
         top.select("column_name", F.col("value").alias("top_value"), F.col("rows").alias("top_count")), "column_name", "left"
     )
+
+
+def _pairs(cols):
+    return [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
+
+
+def associations(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Spearman (numeric pairs), Cramér's V (categorical pairs) and nullity correlation
+    (pairs of columns with missing values), as one long table (method, column_a, column_b, value).
+
+    Spearman is Pearson on average ranks from the bucketed rank operator; Cramér's V
+    uses the χ² of each pair's contingency counts against its margins.
+    """
+    key = list(key)
+    ranked = df.select(*key)
+    for c in numeric:
+        ranks, _, _ = value_ranks(df.select(F.col(c).cast("double").alias(c)), c)
+        avg_rank = ranks.select(F.col(c).alias("_v"), ((F.col("cum_before") + F.col("cum") + 1) / 2.0).alias(f"_r_{c}"))
+        part = sized_join(df.select(*key, F.col(c).cast("double").alias("_v")), avg_rank, ["_v"], "left").select(*key, f"_r_{c}")
+        ranked = ranked.join(part, key, "left")
+    spear = correlation_matrix(ranked.select(*[F.col(f"_r_{c}").alias(c) for c in numeric]), list(numeric))
+    spear = spear.filter(F.col("column_a") < F.col("column_b")).select(
+        F.lit("spearman").alias("method"), "column_a", "column_b", F.col("correlation").alias("value")
+    )
+    out = spear
+    for a, b in _pairs(list(categorical)):
+        base = df.select(F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b")).dropna()
+        cells = base.groupBy("a", "b").agg(F.count(F.lit(1)).alias("o"))
+        ra = cells.groupBy("a").agg(F.sum("o").alias("na"))
+        rb = cells.groupBy("b").agg(F.sum("o").alias("nb"))
+        n = cells.agg(F.sum("o").alias("n"), F.count_distinct("a").alias("r"), F.count_distinct("b").alias("k"))
+        grid = _small_grid(ra, rb)
+        full = attach_row(grid.join(cells, ["a", "b"], "left").fillna(0, subset=["o"]), n)
+        e = F.col("na") * F.col("nb") / F.col("n")
+        chi = full.agg(F.sum((F.col("o") - e) ** 2 / e).alias("chi2"), F.first("n").alias("n"), F.first("r").alias("r"), F.first("k").alias("k"))
+        v = chi.select(
+            F.lit("cramers_v").alias("method"),
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.when(F.least("r", "k") > 1, F.sqrt(F.col("chi2") / F.col("n") / (F.least("r", "k") - 1))).alias("value"),
+        )
+        out = out.unionByName(v)
+    flags = df.select(*[F.col(f"`{c}`").isNull().cast("double").alias(c) for c in df.columns])
+    null_cols = [c for c in df.columns]
+    nul = correlation_matrix(flags, null_cols).filter(
+        (F.col("column_a") < F.col("column_b")) & F.col("correlation").isNotNull()
+    ).select(F.lit("nullity").alias("method"), "column_a", "column_b", F.col("correlation").alias("value"))
+    return out.unionByName(nul)

@@ -238,3 +238,8 @@ def bootstrap_price_intervals(spark: SparkSession, data_dir: str, n_boot: int =
 def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column profile of the listings table with data-quality alerts."""
     return st.profile(listings(spark, data_dir))
+
+
+def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman, Cramér's V and nullity correlations between the listing columns."""
+    return st.associations(listings(spark, data_dir), NUMERIC_COLUMNS, CATEGORY_COLUMNS, ["property_id", "property_type"])

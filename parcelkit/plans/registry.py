@@ -42,6 +42,7 @@ JOBS = {
     "area_per_room_screen": eda.area_per_room_screen,
     "bootstrap_price_intervals": eda.bootstrap_price_intervals,
     "profile_listings": eda.profile_listings,
+    "association_matrix": eda.association_matrix,
     "extract_areas": features.extract_areas,
     "additional_room_flags": features.additional_room_flags,
     "age_possession_classes": features.age_possession_classes,
