@@ -1,9 +1,10 @@
 """Find and remove documents that contain passages of benchmark items.
 
 Only built-in DataFrame functions are used. Benchmark texts are cut into windows of
-ten normalised words. The windows of the corpus are streamed past a broadcast hash
-table of the benchmark's, which compares the words themselves, so a match needs no
-further check.
+ten normalised words. Every window holds exactly one of the five-word runs that start
+at each sixth word of a document, so only those runs are looked up in a broadcast hash
+table of the benchmark's runs. Around a run that is known, the windows themselves are
+compared, word for word.
 """
 
 from __future__ import annotations
@@ -28,6 +29,15 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+def with_words(texts: DataFrame, key: Column) -> DataFrame:
+    """``key`` and the words of each text as a stored array.
+
+    The generator keeps the optimiser from copying the split into the functions that
+    later run once per word.
+    """
+    return texts.select(key, F.explode(F.array(normalised_words(F.col("text")))).alias("words"))
+
+
 def windows_of(words: Column, size: int) -> Column:
     """Every run of ``size`` consecutive words as (start, words joined by a space)."""
     starts = F.sequence(F.lit(0), F.size(words) - size)
@@ -37,15 +47,33 @@ def windows_of(words: Column, size: int) -> Column:
     )
 
 
+def anchors_of(words: Column, size: int, anchor_words: int) -> Column:
+    """Runs of ``anchor_words`` at regular distances, with the words of all windows that hold them.
+
+    A window of ``size`` words has ``size - anchor_words + 1`` such runs, which is also the
+    distance, so it holds exactly one of those taken here.
+    """
+    step = size - anchor_words + 1
+
+    def anchor(i: Column) -> Column:
+        low = F.greatest(i - (step - 1), F.lit(0))
+        return F.struct(
+            F.array_join(F.slice(words, i + 1, anchor_words), " ").alias("anchor"),
+            low.alias("around_at"),
+            F.slice(words, low + 1, i + size - low).alias("around"),
+        )
+
+    starts = F.sequence(F.lit(0), F.size(words) - anchor_words, F.lit(step))
+    return F.when(F.size(words) >= size, F.transform(starts, anchor))
+
+
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Distinct windows (window, n_words, item_ids) of items (item_id, text).
 
     An item shorter than a window is one window as a whole; an item without words, or
     without an id, has none. Repeated items count once.
     """
-    items = benchmark.filter("item_id is not null").select(
-        F.col("item_id").cast("string").alias("item"), normalised_words(F.col("text")).alias("words")
-    )
+    items = with_words(benchmark.filter("item_id is not null"), F.col("item_id").cast("string").alias("item"))
     short = F.size("words") < size
     whole = items.filter(short & (F.size("words") > 0)).select(
         "item", F.array_join("words", " ").alias("window"), F.size("words").alias("n_words")
@@ -64,12 +92,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     """
     known = benchmark_windows(benchmark, size).persist()
     extent = known.agg(F.sum(F.octet_length("window") + 64), F.collect_set("n_words")).first()
-    if (extent[0] or 0) <= BROADCAST_BYTES:
-        known = F.broadcast(known)
+    small = (extent[0] or 0) <= BROADCAST_BYTES
 
-    texts = docs.select("doc_id", normalised_words(F.col("text")).alias("words"))
+    texts = with_words(docs, F.col("doc_id"))
     counts = texts.select("doc_id", F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"))
-    # Runs overlap by one window less a word, so that no window is lost and none is made twice.
+    # Runs overlap by one window less a word, so that no window is lost.
     run_starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(RUN_WORDS))
     runs = texts.filter(F.size("words") > 0).select(
         "doc_id",
@@ -82,11 +109,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     )
     found = None
     for n in sorted(extent[1]):
-        # Shorter windows would appear twice in the overlap; those belong to the next run.
-        part = F.slice("r.run", 1, RUN_WORDS + n - 1)
-        seen = runs.select("doc_id", "r.run_at", F.explode(windows_of(part, n)).alias("w"))
-        hits = seen.join(known, (F.col("w.window") == F.col("window")) & (F.col("n_words") == n)).select(
-            "doc_id", (F.col("run_at") + F.col("w.at")).alias("from"), F.lit(n).alias("length"), "items"
+        own = known.filter(F.col("n_words") == n)
+        anchor_words = (n + 1) // 2
+        anchors = own.select(F.explode(windows_of(F.split("window", " "), anchor_words)["window"]).alias("known_anchor")).distinct()
+        if small:
+            own, anchors = F.broadcast(own), F.broadcast(anchors)
+        seen = runs.select("doc_id", "r.run_at", F.explode(anchors_of(F.col("r.run"), n, anchor_words)).alias("a"))
+        near = seen.join(anchors, F.col("a.anchor") == F.col("known_anchor")).select(
+            "doc_id", (F.col("run_at") + F.col("a.around_at")).alias("around_at"), F.explode(windows_of(F.col("a.around"), n)).alias("w")
+        )
+        hits = near.join(own, F.col("w.window") == F.col("window")).select(
+            "doc_id", (F.col("around_at") + F.col("w.at")).alias("from"), F.lit(n).alias("length"), "items"
         )
         found = hits if found is None else found.unionByName(hits)
     if found is None:
