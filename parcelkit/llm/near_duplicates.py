@@ -6,10 +6,10 @@ if two signatures differ there in at most 15 places, some chunk differs in at mo
 (pigeonhole). Every chunk is therefore indexed six times, each time with another
 symbol left out, and all pairs under that distance meet under a common key.
 
-Pairs that meet are compared on the whole signature, and those that may be similar
-are confirmed on their full shingle sets. Large groups of near copies do not yield all
-their pairs: a first pass ties each document to one close partner, and the second pass
-looks only at pairs that are not connected yet.
+Sets that meet and have close signatures form families. Inside a family the full
+shingle sets decide which documents are linked. Both steps pass on only enough links
+to keep connected what is connected, at most one per document and comparison, so a
+large group of near copies costs no more rows than it has documents.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ CHUNKS = 8
 CHUNK_SYMBOLS = 6
 # Of 128 symbols, sets with a similarity of 0.85 differ in 19 on average; 36 is over four standard deviations more.
 MAY_DIFFER = 36
-# Up to this distance a pair is almost surely similar.
-CLOSE = 13
-# Keys with more documents are compared in blocks of this size.
-BLOCK_ROWS = 1000
+# Keys and families with more documents are compared in blocks of this size.
+BLOCK_ROWS = 500
+# Pairs found in one comparison before their documents are joined up.
+PAIRS_HELD = 1_000_000
 # Up to so many document ids are broadcast to pick their texts; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -136,108 +136,144 @@ def signature_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SYMBOLS)
 
 
-def meeting_places(sets: DataFrame) -> DataFrame:
-    """The index rows of keys that two or more sets share: cell, side, id, n_shingles, signature.
+def in_blocks(members: DataFrame, key: str) -> DataFrame:
+    """Deal the rows (``key``, id) of each key that has two or more into ``cell``s.
 
-    The sets under one key are compared inside a cell. A key with more than
-    ``BLOCK_ROWS`` sets is dealt into blocks and has a cell for each pair of blocks, so
-    no task holds more than two blocks and no pair is left out.
+    A key with more than ``BLOCK_ROWS`` rows is dealt into blocks and has a cell for each
+    pair of blocks, so no task holds more than two blocks and every pair meets.
     """
-    keys = index_keys(sets)
-    shared = keys.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = members.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     dealt = (
-        keys.join(shared, F.col("key") == F.col("_key"))
+        members.join(shared, F.col(key) == F.col("_key"))
         .withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    cells = dealt.select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-        # Rows of one block are compared with each other only in the cell of that block alone.
-        F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
-        F.col("id").alias("_id"),
-    )
-    return cells.join(sets, F.col("_id") == F.col("id")).select("cell", "side", "id", "n_shingles", "signature")
+    pair = [F.least("block", "other"), F.greatest("block", "other")]
+    return dealt.select(F.xxhash64(key, *pair).alias("cell"), F.col("id").alias("_id"))
 
 
 def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no cell is cut."""
+    """Regroup batches that are sorted by their first column so that no cell is cut."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         cell = batch.column(0).to_numpy()
         cut = int(np.searchsorted(cell, cell[-1]))
-        if cut or (held and held[-1].column(0)[-1].as_py() != cell[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+        if held and (cut or held[-1].column(0)[-1].as_py() != cell[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
             held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)]).combine_chunks()
         held.append(batch.slice(cut))
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
-def compare_cells(places: DataFrame, most: int, one_partner: bool) -> DataFrame:
-    """Pairs (a, b), a > b, of one cell with at most ``most`` differing symbols and different groups.
+def join_up(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Give all places connected by pairs the smallest label among them."""
+    while True:
+        before = labels.copy()
+        least = np.minimum(labels[left], labels[right])
+        for side in (left, right):
+            np.minimum.at(labels, labels[side], least)
+            np.minimum.at(labels, side, least)
+        labels = labels[labels]
+        if (labels == before).all():
+            return labels
 
-    With ``one_partner`` each row gives only its pair with the smallest id.
-    """
+
+def forest(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """A link from each document to the one whose place is its label."""
+    tied = np.flatnonzero(labels != np.arange(len(labels)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[labels[tied]])], ["a", "b"])
+
+
+def close_signatures(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all sets which share a key and have close signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in cells_of(batches):
-            table = table.combine_chunks()
-            cell, side, ids, size, group = (table.column(k).to_numpy() for k in range(5))
-            if not len(ids):
-                continue
-            symbols = signature_matrix(table.column(5))
-            partner = ids.copy()
+            cell, ids, size = (table.column(k).to_numpy() for k in range(3))
+            symbols = signature_matrix(table.column(3))
+            labels, pairs, held = np.arange(len(ids)), [], 0
             at, step = np.arange(len(ids)), 0
             while len(at):
                 step += 1
                 at = at[at + step < len(ids)]
                 at = at[cell[at] == cell[at + step]]
-                left, right = at, at + step
-                fits = (group[left] != group[right]) & ((side[left] == 0) | (side[left] != side[right]))
-                small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-                fits &= 100 * small >= SIMILAR_PERCENT * large
-                left, right = left[fits], right[fits]
-                near = np.count_nonzero(symbols[left] != symbols[right], axis=1) <= most
-                left, right = left[near], right[near]
-                if one_partner:
-                    np.minimum.at(partner, left, ids[right])
-                    np.minimum.at(partner, right, ids[left])
-                elif len(left):
-                    a, b = np.maximum(ids[left], ids[right]), np.minimum(ids[left], ids[right])
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-            found = partner < ids
-            if found.any():
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(partner[found])], ["a", "b"])
-
-    ordered = places.repartition("cell").sortWithinPartitions("cell")
-    columns = ordered.select("cell", "side", "id", "n_shingles", "group", "signature")
-    return columns.mapInArrow(run, "a long, b long").distinct()
-
-
-def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                left = at[labels[at] != labels[at + step]]
+                small, large = np.minimum(size[left], size[left + step]), np.maximum(size[left], size[left + step])
+                left = left[100 * small >= SIMILAR_PERCENT * large]
+                left = left[np.count_nonzero(symbols[left] != symbols[left + step], axis=1) <= MAY_DIFFER]
+                if len(left):
+                    pairs.append((left, left + step))
+                    held += len(left)
+                if held > PAIRS_HELD or (pairs and step % 16 == 0):
+                    labels, pairs, held = join_up(labels, *map(np.concatenate, zip(*pairs))), [], 0
+            if pairs:
+                labels = join_up(labels, *map(np.concatenate, zip(*pairs)))
+            yield forest(ids, labels)
+
+    places = in_blocks(index_keys(sets), "key").join(sets, F.col("_id") == F.col("id"))
+    ordered = places.select("cell", "id", "n_shingles", "signature").repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(run, "a long, b long").distinct()
+
+
+def similar_sets(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of sets that are similar enough, by their exact intersections."""
+    size = np.diff(offsets)
+    owner = np.repeat(np.arange(len(size)), size)
+    order = np.argsort(shingles, kind="stable")
+    value, owner = shingles[order], owner[order]
+    head = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
+    count = np.diff(np.r_[head, len(value)])
+    column = np.repeat(np.cumsum(count > 1) - 1, count)
+    shared = np.repeat(count > 1, count)
+    column, owner = column[shared], owner[shared]
+    common = np.zeros((len(size), len(size)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((len(size), 4096), np.float32)
+        has[owner[a:b], column[a:b] - low] = 1
+        common += has @ has.T
+    union = size[:, None] + size[None] - common
+    return np.nonzero(np.triu(100 * common >= SIMILAR_PERCENT * union, 1))
+
+
+def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the members (id, component) of each family with similar full sets."""
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in blocks(batch.column(1), SPACES, lower=True):
                 offsets, shingles = shingle_sets(block)
                 values = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, block.n_texts), values], ["id", "shingles"])
 
-    pairs = cut_lineage(pairs)
-    ids = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
-    if ids.count() <= BROADCAST_IDS:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in cells_of(batches):
+            cell, ids = table.column(0).to_numpy(), table.column(1).to_numpy()
+            starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+            labels = np.arange(len(ids))
+            for low, high in zip(starts, np.r_[starts[1:], len(ids)]):
+                sets = table.column(2).slice(low, high - low).combine_chunks()
+                sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+                offsets = sets.offsets.to_numpy()
+                values = sets.values.to_numpy()[offsets[0] : offsets[-1]]
+                left, right = similar_sets(offsets - offsets[0], values)
+                labels[low:high] = low + join_up(np.arange(high - low), left, right)
+            yield forest(ids, labels)
+
+    ids = families.select(F.col("id").alias("_id"))
+    if families.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = docs.join(ids, docs["doc_id"] == F.col("_id"), "left_semi").select("doc_id", "text")
-    sets = texts.mapInArrow(run, "id long, shingles array<long>")
-    first = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-    both = first.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return cut_lineage(both.filter(100 * common >= SIMILAR_PERCENT * union).select("a", "b"))
+    sets = texts.mapInArrow(shingled, "id long, shingles array<long>")
+    places = in_blocks(families, "component").join(sets, F.col("_id") == F.col("id"))
+    ordered = places.select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell")
+    return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -252,15 +288,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prints = ["print_a", "print_b", "n_shingles"]
     usable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = cut_lineage(usable.groupBy(*prints).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")))
-    places = cut_lineage(meeting_places(sets))
-
-    close = confirm(compare_cells(places.withColumn("group", F.col("id")), CLOSE, one_partner=True), docs)
-    grouped = connected_components(close).select(F.col("id").alias("_member"), F.col("component").alias("_group"))
-    regrouped = places.join(grouped, F.col("id") == F.col("_member"), "left").withColumn(
-        "group", F.coalesce("_group", "id")
-    )
-    others = confirm(compare_cells(regrouped, MAY_DIFFER, one_partner=False), docs)
-    groups = connected_components(close.unionByName(others)).withColumnRenamed("id", "_member")
+    families = cut_lineage(connected_components(close_signatures(sets)))
+    groups = connected_components(confirmed_links(families, docs)).withColumnRenamed("id", "_member")
 
     named = sets.join(groups, F.col("id") == F.col("_member"), "left").select(
         *[F.col(p).alias(f"_{p}") for p in prints], F.coalesce("component", "id").alias("_component")
