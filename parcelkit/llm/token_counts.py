@@ -1,91 +1,79 @@
 """Token counts of documents without making their token ids.
 
-In a piece vocabulary whose pieces never continue past the space before a word,
-pieces of one word do not depend on the words around it. Each distinct word is
-therefore cut into pieces once for the whole corpus, and a document's count is the
-sum over its words. The few words that make up most of all text reach the documents
-by broadcast; the others, which are rare by definition, by a join.
+In a piece vocabulary whose pieces never continue past the space before a word, the
+pieces of one word do not depend on the words around it. Each task therefore cuts every
+distinct word of its documents into pieces once, and a document's count is the sum over
+its words.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.session import cut_lineage
 from parcelkit.sources.tables import read_table
 
-# A word is frequent from one in so many words on; no corpus has more frequent words than this.
-FREQUENT = 100_000
 TOKEN_LIMIT = 4096
+# Distinct words that a task keeps; beyond that it starts a new table.
+WORDS_KEPT = 1_000_000
+TEXTS_AT_ONCE = 500
 
+SPACED_WORD = re.compile(" ( *[^ ]*)")
 
-def pre_tokens(text: Column) -> Column:
-    """The words of a text, each with the spaces before it.
+
+def pre_tokens(text: str) -> list[str]:
+    """The words of a text, each with the spaces before it but for one.
 
     The vocabulary puts a space before the text and reads its own space mark (U+2581)
     as a space. An empty text has no words.
     """
-    marked = F.concat(F.lit(" "), F.translate(text, "▁", " "))
-    return F.when(F.length(text) > 0, F.split(marked, "(?<=[^ ])(?= )")).otherwise(F.array().cast("array<string>"))
+    if not text:
+        return []
+    text = text.replace("\u2581", " ")
+    if "  " in text or text[0] == " " or text[-1] == " ":
+        return SPACED_WORD.findall(" " + text)
+    return text.split(" ")
+
 
+def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
+    """``n_bytes`` and ``n_tokens`` of each row for a sentencepiece vocabulary.
 
-def piece_counter(model: bytes):
-    """A pandas UDF: pieces of each pre-token."""
+    A null or empty text has no tokens. Rows are counted one by one, repeated ones too.
+    """
 
-    @F.pandas_udf("int")
-    def pieces(words: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for batch in words:
-            # The processor adds one space itself. A lone space is one piece.
-            encoded = processor.encode([w[1:] for w in batch], num_threads=1)
-            yield pd.Series([max(1, len(ids)) for ids in encoded], dtype="int32")
-
-    return pieces
-
-
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """``n_tokens`` and ``n_bytes`` per doc_id for a sentencepiece vocabulary.
-
-    A null or empty text has no tokens. Rows that share a doc_id are parts of one
-    document, and their counts add up; a null doc_id is an id like any other.
-    """
-    with open(model_path, "rb") as f:
-        pieces = piece_counter(f.read())
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    words = texts.select("doc_id", F.explode(pre_tokens(F.col("text"))).alias("word"))
-
-    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    vocabulary = cut_lineage(counted.withColumn("pieces", pieces("word")))
-    total = vocabulary.agg(F.sum("n")).first()[0] or 0
-    is_frequent = F.col("n") * FREQUENT >= total
-    frequent = F.broadcast(vocabulary.filter(is_frequent).select("word", "pieces"))
-    rare = vocabulary.filter(~is_frequent).select("word", "pieces")
-
-    sizes = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).alias("n_tokens"))
-    zero = F.lit(0).cast("long").alias("n_bytes")
-    per_document = words.join(frequent, "word", "left_anti").groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        sizes,
-        words.join(frequent, "word").groupBy("doc_id").agg(zero_sum(), F.sum("pieces").alias("n_tokens")),
-        per_document.join(rare, "word").select("doc_id", zero, (F.col("n") * F.col("pieces")).alias("n_tokens")),
-    ]
-    every = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return every.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-
-
-def zero_sum() -> Column:
-    return F.sum(F.lit(0)).alias("n_bytes")
+        pieces: dict[str, int] = {}
+        for batch in batches:
+            for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(low, TEXTS_AT_ONCE)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                words = [pre_tokens(t) for t in texts]
+                if len(pieces) > WORDS_KEPT:
+                    pieces = {}
+                new = list(set().union(*words) - pieces.keys())
+                # A lone space is one piece; the processor would drop it.
+                pieces.update(zip(new, (max(1, len(ids)) for ids in processor.encode(new, num_threads=1))))
+                counts = [sum(map(pieces.__getitem__, w)) for w in words]
+                sizes = np.array([len(t.encode()) for t in texts], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(sizes), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every text in ``documents`` and mark those over the limit."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
     counts = count_tokens(read_table(spark, data_dir, "documents"), model)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
