@@ -291,21 +291,24 @@ def group_stats(df: DataFrame, by_cols: Sequence[str], price: str, rate: str) ->
 
 
 def crosstab(df: DataFrame, row: str, col: str, pair: str | None = None) -> DataFrame:
-    """Contingency counts over the full grid of observed row and column values (0 when absent)."""
-    base = df.select(F.col(row).cast("string").alias("row_value"), F.col(col).alias("property_type")).filter(
-        F.col("row_value").isNotNull() & F.col("property_type").isNotNull()
-    )
+    """Contingency counts over the full grid of observed row and column values (0 when absent).
+
+    A value belongs to the grid if any row has it, also beside a null.
+    """
+    base = df.select(F.col(row).cast("string").alias("row_value"), F.col(col).alias("property_type"))
     counts = base.groupBy("row_value", "property_type").agg(F.count(F.lit(1)).alias("rows"))
-    rows_v = counts.select("row_value").distinct()
-    cols_v = counts.select("property_type").distinct()
-    grid = _small_grid(rows_v, cols_v)
-    out = grid.join(counts, ["row_value", "property_type"], "left").select(
-        F.lit(pair or row).alias("pair"),
-        "row_value",
-        "property_type",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+    rows_v = counts.select("row_value").dropna().distinct()
+    cols_v = counts.select("property_type").dropna().distinct()
+    return (
+        _small_grid(rows_v, cols_v)
+        .join(counts, ["row_value", "property_type"], "left")
+        .select(
+            F.lit(pair or row).alias("pair"),
+            "row_value",
+            "property_type",
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        )
     )
-    return out
 
 
 def _small_grid(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -354,8 +357,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             lo, hi = (i, j) if i <= j else (j, i)
             n = F.col(f"n_{lo}_{hi}")
             sxy, sxx, syy = F.col(f"sxy_{lo}_{hi}"), F.col(f"sxx_{lo}_{hi}"), F.col(f"syy_{lo}_{hi}")
-            r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            # The bounds apply inside the condition: least and greatest would turn a null into a bound.
+            bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
+            r = F.when((n >= 2) & (sxx > 0) & (syy > 0), bounded)
             if i == j:
                 r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
             structs.append(

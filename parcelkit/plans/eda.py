@@ -14,7 +14,7 @@ from parcelkit.functions.text import derive_area, first_int
 from parcelkit.operators import stats as st
 from parcelkit.operators.quantiles import grouped_quantiles
 from parcelkit.operators.rows import duplicate_summary
-from parcelkit.plans.listings import listings
+from parcelkit.plans.listings import listings, stored_listings, typed_ads
 from parcelkit.sources import read_table
 
 NUMERIC_COLUMNS = ["price", "price_per_sqft", "area", "bedRoom", "bathroom", "floorNum"]
@@ -31,7 +31,7 @@ def sector_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     the aggregated rows only, one per sector.
     """
     per_sector = (
-        listings(spark, data_dir)
+        listings(spark, data_dir, ["sector", "price", "price_per_sqft"])
         .filter(F.col("sector").isNotNull())
         .groupBy("sector")
         .agg(
@@ -47,15 +47,36 @@ def sector_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sector_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price and rate per sector and month of scraping.
+
+    An ad counts once in every month in which it was scraped, with its latest scrape of
+    that month, so later scrapes never change an earlier month.
+    """
+    ads = typed_ads(spark, data_dir).filter(F.col("scraped_at").isNotNull() & F.col("sector").isNotNull())
+    order = F.struct(
+        (-F.unix_micros("scraped_at")).alias("age"),
+        F.col("price").isNull().alias("no_price"),
+        "price",
+        F.col("price_per_sqft").isNull().alias("no_rate"),
+        "price_per_sqft",
+    )
+    month = F.to_date(F.trunc("scraped_at", "month")).alias("month")
+    latest = ads.groupBy("property_type", "property_id", "sector", month).agg(F.min(order).alias("ad"))
+    return latest.groupBy("sector", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("ad.price").alias("mean_price"), F.avg("ad.price_per_sqft").alias("mean_rate")
+    )
+
+
 def distinct_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null sector labels in binary string order, numbered from 1."""
-    sectors = listings(spark, data_dir).filter(F.col("sector").isNotNull()).select("sector").distinct()
+    sectors = listings(spark, data_dir, ["sector"]).filter(F.col("sector").isNotNull()).select("sector").distinct()
     return sectors.select(F.row_number().over(Window.orderBy("sector")).alias("position"), "sector")
 
 
 def top_priced_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most expensive listings (ties by key)."""
-    base = listings(spark, data_dir).filter(F.col("price").isNotNull())
+    base = listings(spark, data_dir, ["property_id", "property_type", "society", "sector", "price"]).filter(F.col("price").isNotNull())
     order = [F.desc("price"), F.asc("property_id"), F.asc("property_type")]
     return st.top_k(base, order, k).select("rank", "property_id", "property_type", "society", "sector", "price")
 
@@ -76,22 +97,22 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each value of the categorical listing columns."""
-    return st.value_counts(listings(spark, data_dir), CATEGORY_COLUMNS)
+    return st.value_counts(stored_listings(spark, data_dir, CATEGORY_COLUMNS), CATEGORY_COLUMNS)
 
 
 def society_frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many societies and sectors have very many, many, some, few or one listing."""
-    return st.frequency_bands(listings(spark, data_dir), ["society", "sector"])
+    return st.frequency_bands(stored_listings(spark, data_dir, ["society", "sector"]), ["society", "sector"])
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, extremes and exact quartiles of each numeric listing column."""
-    return st.describe(listings(spark, data_dir), NUMERIC_COLUMNS)
+    return st.describe(stored_listings(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact price quantiles at 1, 5, 25, 50, 75, 95 and 99 percent."""
-    q = grouped_quantiles(listings(spark, data_dir).select("price"), "price", QUANTILE_PROBS)
+    q = grouped_quantiles(stored_listings(spark, data_dir, ["price"]), "price", QUANTILE_PROBS)
     return q.select("p", "value")
 
 
@@ -101,7 +122,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     ``percentile_approx`` with accuracy 10,000 has a relative rank error of at
     most 1/10,000, well inside the 1 % promise, and returns observed values.
     """
-    df = listings(spark, data_dir)
+    df = stored_listings(spark, data_dir, ["price", "price_per_sqft"])
     probs = F.array(*[F.lit(p) for p in QUANTILE_PROBS])
     out = None
     for c in ["price", "price_per_sqft"]:
@@ -115,7 +136,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def price_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness and excess kurtosis of price, raw and after log1p."""
-    df = listings(spark, data_dir).select("price", F.log1p("price").alias("log_price"))
+    df = listings(spark, data_dir, ["price"]).select("price", F.log1p("price").alias("log_price"))
     raw = st.shape_stats(df, "price").select(F.lit("raw").alias("transform"), "*")
     logged = st.shape_stats(df, "log_price").select(F.lit("log1p").alias("transform"), "*")
     return raw.unionByName(logged)
@@ -123,28 +144,28 @@ def price_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per price band in crore; all bands present."""
-    return st.binned_counts(listings(spark, data_dir), "price", PRICE_BAND_EDGES, PRICE_BAND_LABELS)
+    return st.binned_counts(listings(spark, data_dir, ["price"]), "price", PRICE_BAND_EDGES, PRICE_BAND_LABELS)
 
 
 def price_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram of price between its minimum and maximum."""
-    return st.histogram(listings(spark, data_dir), "price", bins)
+    return st.histogram(stored_listings(spark, data_dir, ["price"]), "price", bins)
 
 
 def price_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of price on a 200-point grid, Scott's bandwidth."""
-    return st.density(listings(spark, data_dir), "price", points)
+    return st.density(stored_listings(spark, data_dir, ["price"]), "price", points)
 
 
 def box_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier count of price per property type."""
-    return st.box_stats(listings(spark, data_dir), "price", "property_type")
+    return st.box_stats(stored_listings(spark, data_dir, ["property_type", "price"]), "price", "property_type")
 
 
 def group_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median price and rate per value of the main listing attributes."""
     return st.group_stats(
-        listings(spark, data_dir),
+        stored_listings(spark, data_dir, ["property_type", "bedRoom", "agePossession", "sector", "price", "price_per_sqft"]),
         ["property_type", "bedRoom", "agePossession", "sector"],
         "price",
         "price_per_sqft",
@@ -153,7 +174,7 @@ def group_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contingency counts of bedrooms and of age text against property type."""
-    df = listings(spark, data_dir)
+    df = stored_listings(spark, data_dir, ["property_type", "bedRoom", "agePossession"])
     return st.crosstab(df, "bedRoom", "property_type", "bedRoom").unionByName(
         st.crosstab(df, "agePossession", "property_type", "agePossession")
     )
@@ -161,32 +182,32 @@ def crosstab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per (age text, bedroom count) cell of the full grid."""
-    return st.pivot_mean(listings(spark, data_dir), "agePossession", "bedRoom", "price")
+    return st.pivot_mean(stored_listings(spark, data_dir, ["agePossession", "bedRoom", "price"]), "agePossession", "bedRoom", "price")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric listing columns."""
-    return st.correlation_matrix(listings(spark, data_dir), NUMERIC_COLUMNS)
+    return st.correlation_matrix(listings(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def pair_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """2-D binned counts of area against price per property type."""
-    return st.pair_density(listings(spark, data_dir), "area", "price", "property_type", bins)
+    return st.pair_density(stored_listings(spark, data_dir, ["property_type", "area", "price"]), "area", "price", "property_type", bins)
 
 
 def top_society_cumulative_share(spark: SparkSession, data_dir: str, n: int = 75) -> DataFrame:
     """Running share of listings held by the largest societies, independents left out."""
-    return st.cumulative_share(listings(spark, data_dir), "society", n, exclude=["independent"])
+    return st.cumulative_share(stored_listings(spark, data_dir, ["society"]), "society", n, exclude=["independent"])
 
 
 def price_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of listings at or below each distinct price (nulls count in the divisor)."""
-    return st.ecdf(listings(spark, data_dir).select("price"), "price")
+    return st.ecdf(stored_listings(spark, data_dir, ["price"]), "price")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
     """Listings whose price lies strictly outside the k·IQR fences."""
-    df = listings(spark, data_dir).select("property_id", "property_type", "price")
+    df = stored_listings(spark, data_dir, ["property_id", "property_type", "price"])
     bounds = st.iqr_bounds(df, "price", k).select("lower_bound", "upper_bound")
     j = st.attach_row(df.filter(F.col("price").isNotNull()), bounds)
     return j.filter((F.col("price") < F.col("lower_bound")) | (F.col("price") > F.col("upper_bound"))).select(
@@ -211,13 +232,13 @@ def repair_units(df: DataFrame, k: float = 1.5) -> DataFrame:
 
 def repair_area_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix square-yard areas among rate outliers and recompute their rate."""
-    df = listings(spark, data_dir).select("property_id", "property_type", "price", "area", "price_per_sqft")
+    df = stored_listings(spark, data_dir, ["property_id", "property_type", "price", "area", "price_per_sqft"])
     return repair_units(df).select("property_id", "property_type", "price", "area", "price_per_sqft", "repaired")
 
 
 def area_per_room_screen(spark: SparkSession, data_dir: str, cutoff: float = 183.0) -> DataFrame:
     """Listings with less than ``cutoff`` square feet per bedroom, for manual review."""
-    df = listings(spark, data_dir).select("property_id", "property_type", "area", "bedRoom", "price_per_sqft")
+    df = stored_listings(spark, data_dir, ["property_id", "property_type", "area", "bedRoom", "price_per_sqft"])
     valid = df.filter(F.col("area").isNotNull() & (F.col("bedRoom") > 0)).withColumn(
         "area_per_room", F.col("area") / F.col("bedRoom")
     )
@@ -232,7 +253,7 @@ def area_per_room_screen(spark: SparkSession, data_dir: str, cutoff: float = 183
 
 def bootstrap_price_intervals(spark: SparkSession, data_dir: str, n_boot: int = 1000, seed: int = 42) -> DataFrame:
     """95 % bootstrap interval of mean price per bedroom count."""
-    return st.bootstrap_mean_interval(listings(spark, data_dir), "bedRoom", "price", n_boot, seed)
+    return st.bootstrap_mean_interval(stored_listings(spark, data_dir, ["bedRoom", "price"]), "bedRoom", "price", n_boot, seed)
 
 
 def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from parcelkit.functions import areas as ar
 from parcelkit.functions.literals import parse_list_or_empty
 from parcelkit.functions.text import clean_name
 from parcelkit.operators.joins import is_small, skew_aware_lookup
+from parcelkit.operators.stats import target_correlation
 from parcelkit.plans.listings import listings
 from parcelkit.session import cut_lineage
 from parcelkit.sources import read_table
@@ -391,3 +392,26 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "projects"),
         read_table(spark, data_dir, "amenity_weights"),
     )
+
+
+RANKED_FEATURES = [
+    "price_per_sqft",
+    "area",
+    "bedRoom",
+    "bathroom",
+    "floorNum",
+    "super_built_up_area",
+    "built_up_area",
+    "carpet_area",
+    "study_room",
+    "servant_room",
+    "store_room",
+    "pooja_room",
+    "others",
+    "luxury_score",
+]
+
+
+def price_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features by their correlation with price, highest first."""
+    return target_correlation(engineer_features(spark, data_dir), "price", RANKED_FEATURES)

@@ -8,11 +8,14 @@ each ad, and types every field with native column expressions. The combined
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.functions import text as tx
 from parcelkit.operators.rows import latest_per_key, sample_rows
+from parcelkit.session import cut_lineage
 from parcelkit.sources import read_table
 
 LISTING_COLUMNS = [
@@ -90,11 +93,36 @@ def _typed(raw: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def clean_ads(raw: DataFrame, kind: str) -> DataFrame:
+# Rows of an ad with the same scrape time are ranked by these columns first, whatever a job reads.
+TIE_COLUMNS = ["price", "price_per_sqft", "society", "sector"]
+
+
+def latest_ads(ads: DataFrame, key: list[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest scrape of each ad, with ``columns`` alone (default: all).
+
+    Other columns are dropped before the rows of an ad are compared, so they are neither
+    read nor shuffled.
+    """
+    wanted = list(columns or LISTING_COLUMNS)
+    ordered = dict.fromkeys([*key, "scraped_at", *TIE_COLUMNS, *[c for c in LISTING_COLUMNS if c in wanted]])
+    return latest_per_key(ads.select(*ordered), key, "scraped_at").select(*wanted)
+
+
+def kept_ads(raw: DataFrame, kind: str) -> DataFrame:
+    """All rows of one raw ad table that are no junk, typed; every scrape of an ad is a row."""
+    return _typed(raw.filter(reject_reason(F.col("property_id"), F.col("price"), F.col("bedRoom")).isNull()), kind)
+
+
+def typed_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scrape of every flat and house ad, typed."""
+    flats, houses = (kept_ads(read_table(spark, data_dir, f"{kind}_ads"), kind) for kind in ("flat", "house"))
+    return combine_listings(flats, houses)
+
+
+def clean_ads(raw: DataFrame, kind: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean one raw ad table (``kind`` 'flat' or 'house'): drop junk, keep the latest
     scrape per ad, type the fields."""
-    kept = raw.filter(reject_reason(F.col("property_id"), F.col("price"), F.col("bedRoom")).isNull())
-    return latest_per_key(_typed(kept, kind), ["property_id"], "scraped_at").select(*LISTING_COLUMNS)
+    return latest_ads(kept_ads(raw, kind), ["property_id"], columns)
 
 
 def clean_flats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +143,20 @@ def combine_listings(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined listings table: cleaned flats followed by cleaned houses."""
-    return combine_listings(clean_flats(spark, data_dir), clean_houses(spark, data_dir))
+def listings(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The combined listings table: cleaned flats followed by cleaned houses.
+
+    ``columns`` names the columns that the caller needs; only these are built.
+    """
+    return combine_listings(
+        clean_ads(read_table(spark, data_dir, "flat_ads"), "flat", columns),
+        clean_ads(read_table(spark, data_dir, "house_ads"), "house", columns),
+    )
+
+
+def stored_listings(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the listings, written once for jobs that read them several times."""
+    return cut_lineage(listings(spark, data_dir, columns))
 
 
 def quarantine(raw: DataFrame, source: str) -> DataFrame:
@@ -174,4 +213,4 @@ def sample_listings(spark: SparkSession, data_dir: str, n: int = 1000, seed: int
         "agePossession",
         "scraped_at",
     ]
-    return sample_rows(listings(spark, data_dir).select(*cols), n, ["property_id", "property_type"], seed)
+    return sample_rows(listings(spark, data_dir, cols), n, ["property_id", "property_type"], seed)

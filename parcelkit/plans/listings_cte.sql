@@ -1,6 +1,6 @@
 -- Cleaned flats and houses and their union, as DuckDB common table expressions.
 -- Shared prefix of the reference SQL of every job that reads the listings table.
--- Among rows tied at the latest scrape, the largest row in column order is kept.
+-- Among rows tied at the latest scrape, the largest price, rate, society and sector win, then the other columns in order.
 flat_kept AS (
   SELECT * FROM flat_ads
   WHERE property_id <> 'property_id'
@@ -67,7 +67,7 @@ flats_clean AS (
          areaWithType, bedRoom, bathroom, balcony, additionalRoom, floorNum, facing,
          agePossession, nearbyLocations, furnishDetails, features, scraped_at
   FROM flat_typed
-  QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY scraped_at DESC NULLS LAST, society DESC NULLS LAST, sector DESC NULLS LAST, price DESC NULLS LAST, price_per_sqft DESC NULLS LAST, area DESC NULLS LAST, areaWithType DESC NULLS LAST, bedRoom DESC NULLS LAST, bathroom DESC NULLS LAST, balcony DESC NULLS LAST, additionalRoom DESC NULLS LAST, floorNum DESC NULLS LAST, facing DESC NULLS LAST, agePossession DESC NULLS LAST, nearbyLocations DESC NULLS LAST, furnishDetails DESC NULLS LAST, features DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY scraped_at DESC NULLS LAST, price DESC NULLS LAST, price_per_sqft DESC NULLS LAST, society DESC NULLS LAST, sector DESC NULLS LAST, area DESC NULLS LAST, areaWithType DESC NULLS LAST, bedRoom DESC NULLS LAST, bathroom DESC NULLS LAST, balcony DESC NULLS LAST, additionalRoom DESC NULLS LAST, floorNum DESC NULLS LAST, facing DESC NULLS LAST, agePossession DESC NULLS LAST, nearbyLocations DESC NULLS LAST, furnishDetails DESC NULLS LAST, features DESC NULLS LAST) = 1
 ),
 houses_clean AS (
   SELECT property_id, property_type, society, sector, price, price_per_sqft,
@@ -75,7 +75,7 @@ houses_clean AS (
          areaWithType, bedRoom, bathroom, balcony, additionalRoom, floorNum, facing,
          agePossession, nearbyLocations, furnishDetails, features, scraped_at
   FROM house_typed
-  QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY scraped_at DESC NULLS LAST, society DESC NULLS LAST, sector DESC NULLS LAST, price DESC NULLS LAST, price_per_sqft DESC NULLS LAST, area DESC NULLS LAST, areaWithType DESC NULLS LAST, bedRoom DESC NULLS LAST, bathroom DESC NULLS LAST, balcony DESC NULLS LAST, additionalRoom DESC NULLS LAST, floorNum DESC NULLS LAST, facing DESC NULLS LAST, agePossession DESC NULLS LAST, nearbyLocations DESC NULLS LAST, furnishDetails DESC NULLS LAST, features DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY scraped_at DESC NULLS LAST, price DESC NULLS LAST, price_per_sqft DESC NULLS LAST, society DESC NULLS LAST, sector DESC NULLS LAST, area DESC NULLS LAST, areaWithType DESC NULLS LAST, bedRoom DESC NULLS LAST, bathroom DESC NULLS LAST, balcony DESC NULLS LAST, additionalRoom DESC NULLS LAST, floorNum DESC NULLS LAST, facing DESC NULLS LAST, agePossession DESC NULLS LAST, nearbyLocations DESC NULLS LAST, furnishDetails DESC NULLS LAST, features DESC NULLS LAST) = 1
 ),
 listings AS (
   SELECT * FROM flats_clean

@@ -10,6 +10,7 @@ of the key, so they do not depend on partitioning.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import os
@@ -211,9 +212,12 @@ def gbt_price_model(spark, data_dir):
     return holdout_fit(spark, data_dir, "gradient_boosting")
 
 
-def fold_of(seed: int = SEED, k: int = 10, key: Sequence[str] = KEY) -> Column:
-    """Fold 1…k from a seeded hash of the key."""
-    return (F.floor(hash_unit(seed + 1, key) * k) + 1).cast("int")
+def with_folds(df: DataFrame, k: int, seed: int = SEED, key: Sequence[str] = KEY) -> DataFrame:
+    """Add ``fold`` 1…k: rows in the order of a seeded hash of the key, cut into k parts of near-equal size."""
+    drawn = df.withColumn("_u", hash_unit(seed + 1, key))
+    cuts = drawn.agg(F.percentile_approx("_u", [i / k for i in range(1, k)], 1_000_000)).first()[0] or []
+    fold = sum(((F.col("_u") > cut).cast("int") for cut in cuts), F.lit(1))
+    return drawn.withColumn("fold", fold).drop("_u")
 
 
 def cross_validate(df: DataFrame, model: str, k: int = 10) -> list[tuple[int, int, float]]:
@@ -232,7 +236,7 @@ def cross_validate(df: DataFrame, model: str, k: int = 10) -> list[tuple[int, in
 
 def cross_validate_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten-fold cross-validated R² of the linear log-price model."""
-    df = cut_lineage(model_frame(spark, data_dir).withColumn("fold", fold_of(SEED, k)))
+    df = cut_lineage(with_folds(cut_lineage(model_frame(spark, data_dir)), k))
     rows = cross_validate(df, "linear", k)
     return spark.createDataFrame(rows, "fold int, n_test bigint, r2 double")
 
@@ -242,8 +246,15 @@ def cross_validate_price(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 FINAL_TREES = 500
 
 
-def default_model_dir(spark: SparkSession) -> str:
-    return os.path.join(checkpoint_dir(spark), "price_model")
+def default_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the model trained on ``data_dir``, on storage that every executor can reach."""
+    return os.path.join(checkpoint_dir(spark), "price_model", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system that Spark uses for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def fit_price_model(df: DataFrame, n_trees: int = FINAL_TREES):
@@ -285,7 +296,7 @@ def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
     """Fit and save the final forest; one summary row."""
     df = cut_lineage(model_frame(spark, data_dir))
     prep, forest, tr = fit_price_model(df, n_trees)
-    path = model_dir or default_model_dir(spark)
+    path = model_dir or default_model_dir(spark, data_dir)
     save_price_model(prep, forest, tr, path)
     sc = regression_scores(forest.transform(tr))
     return spark.createDataFrame(
@@ -319,8 +330,8 @@ def predict_prices(spark: SparkSession, data_dir: str, model_dir: str | None = N
     """Score every valuation request with the saved model (trained first if absent)."""
     from parcelkit.sources import read_table
 
-    path = model_dir or default_model_dir(spark)
-    if not os.path.exists(os.path.join(path, "forest")) and "://" not in path:
+    path = model_dir or default_model_dir(spark, data_dir)
+    if not path_exists(spark, os.path.join(path, "preprocessing", "_SUCCESS")):
         train_price_model(spark, data_dir, path)
     prep, forest = load_price_model(spark, path)
     return predict(prep, forest, read_table(spark, data_dir, "valuation_requests"))
@@ -426,6 +437,7 @@ def effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         sd = stds.get(name, 0.0)
         pct = 100.0 * math.expm1(coef / sd) if sd > 0 else None
         rows.append((name, float(coef), float(sd), pct))
+    rows += [(name, 0.0, 0.0, None) for name in stds if name not in names]  # constant features explain nothing
     return spark.createDataFrame(rows, "feature string, coef double, feature_std double, pct_change_per_unit double")
 
 

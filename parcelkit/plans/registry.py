@@ -18,6 +18,9 @@ JOBS = {
     "duplicate_ads": eda.duplicate_ads,
     "sector_price_summary": eda.sector_price_summary,
     "distinct_sectors": eda.distinct_sectors,
+    "sector_price_trend": eda.sector_price_trend,
+    "price_correlation_ranking": features.price_correlation_ranking,
+    "fix_audit": repair.fix_audit,
     "top_priced_listings": eda.top_priced_listings,
     "column_summary": eda.column_summary,
     "category_shares": eda.category_shares,

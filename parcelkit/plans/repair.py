@@ -69,9 +69,35 @@ def apply_fixes(df: DataFrame, fixes: DataFrame) -> DataFrame:
     return cut_lineage(patched.select(*df.columns))
 
 
-def unmatched_fixes(listing_ids: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Fixes whose property_id names no listing."""
-    return fixes.join(listing_ids.select("property_id").distinct(), "property_id", "left_anti")
+def fix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each hand fix: matched, superseded, lacks_number and applied.
+
+    A 'set' fix is superseded by a later one of the same ad and field, and not applied if
+    another fix drops the ad.
+    """
+    fixes = read_table(spark, data_dir, "ad_fixes")
+    is_set = F.coalesce(F.col("action") == "set", F.lit(False))
+    ids = listings(spark, data_dir, ["property_id"]).distinct().select(F.col("property_id").alias("_listed"))
+    dropped = fixes.filter("action = 'drop'").select(F.col("property_id").alias("_dropped")).distinct()
+    latest = (
+        fixes.filter("action = 'set' AND field IS NOT NULL")
+        .groupBy(F.col("property_id").alias("_ad"), F.col("field").alias("_field"))
+        .agg(F.max(F.struct("noted_at", "fix_id"))["fix_id"].alias("_latest"))
+    )
+    joined = (
+        fixes.join(ids, F.col("property_id") == F.col("_listed"), "left")
+        .join(dropped, F.col("property_id") == F.col("_dropped"), "left")
+        .join(latest, (F.col("property_id") == F.col("_ad")) & (F.col("field") == F.col("_field")), "left")
+    )
+    flagged = joined.select(
+        *["fix_id", "property_id", "action", "field", "value", "_dropped"],
+        F.col("_listed").isNotNull().alias("matched"),
+        (is_set & F.coalesce(F.col("_latest") != F.col("fix_id"), F.lit(False))).alias("superseded"),
+        (is_set & leading_number(F.col("value")).isNull()).alias("lacks_number"),
+    )
+    sets = is_set & ~F.col("superseded") & ~F.col("lacks_number") & F.col("field").isin(*FIXABLE_FIELDS) & F.col("_dropped").isNull()
+    applied = F.col("matched") & ((F.col("action") == "drop") | sets)
+    return flagged.withColumn("applied", F.coalesce(applied, F.lit(False))).drop("_dropped")
 
 
 def fixed_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.operators.rows import latest_per_key
-from parcelkit.plans.listings import LISTING_COLUMNS, _typed, quarantine, reject_reason
+from parcelkit.plans.listings import LISTING_COLUMNS, _typed, latest_ads, quarantine, reject_reason
 from parcelkit.session import checkpoint_dir
 from parcelkit.sources.schemas import FLAT_ADS, HOUSE_ADS
 
@@ -30,13 +29,16 @@ SOURCES = {"flat": ("flat_ads", FLAT_ADS), "house": ("house_ads", HOUSE_ADS)}
 
 
 def ad_stream(spark: SparkSession, data_dir: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One ad table as a stream of Parquet files arriving in ``data_dir``, named
-    ``<table>.parquet`` or ``<table>-<anything>.parquet``."""
+    """One ad table as a stream of Parquet files arriving in ``data_dir``.
+
+    ``<table>.parquet`` and ``<table>-<anything>.parquet`` may each be a file or a folder
+    of part files, as Spark writes it.
+    """
     name, schema = SOURCES[source]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, f"{name}*.parquet"))
 
 
 def _state_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
@@ -82,9 +84,7 @@ def ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None, max
 def current_listings(spark: SparkSession, state: str) -> DataFrame:
     """The listings table: latest logged row per (property_id, property_type)."""
     log = spark.read.parquet(os.path.join(state, "log")).drop("source", "batch")
-    return latest_per_key(log.select(*LISTING_COLUMNS), ["property_id", "property_type"], "scraped_at").select(
-        *LISTING_COLUMNS
-    )
+    return latest_ads(log, ["property_id", "property_type"])
 
 
 def quarantined(spark: SparkSession, state: str) -> DataFrame:
