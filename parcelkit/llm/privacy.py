@@ -32,6 +32,9 @@ DISCLOSURE = 0.9
 # Documents with different texts in which word and entity must stand together.
 LEAST_TOGETHER = 3
 
+# Word counts that a task holds before it passes them on.
+WORDS_HELD = 1_500_000
+
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A failed try from the start of a run of digits fails from inside it too, so only the start is tried.
@@ -155,7 +158,7 @@ def word_documents(docs: DataFrame) -> DataFrame:
                 keys.append(own[0])
                 counts.append(own[1])
                 held += len(own[0])
-                if held > 4_000_000:
+                if held > WORDS_HELD:
                     yield counts_batch(*merge_counts(keys, counts))
                     keys, counts, held = [], [], 0
         yield counts_batch(*merge_counts(keys, counts))
