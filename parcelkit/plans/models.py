@@ -14,25 +14,27 @@ import hashlib
 import json
 import math
 import os
-from collections.abc import Sequence
+import random
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     LinearRegression,
-    RandomForestRegressor,
-    RandomForestRegressionModel,
 )
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.operators.encode import OneHotEncoder, OrdinalEncoder, Standardizer
+from parcelkit.operators.forest import Forest, grow_forest, node_memory_mb
 from parcelkit.operators.rows import hash_unit
-from parcelkit.plans.features import KEY
-from parcelkit.plans.repair import build_model_table, holdout_flag
+from parcelkit.plans.features import KEY, floor_band, luxury_band
+from parcelkit.plans.repair import build_model_table, holdout_flag, imputed_listings
 from parcelkit.session import checkpoint_dir, cut_lineage
+from parcelkit.sources import read_table
 
 NUMERIC = ["bedRoom", "bathroom", "built_up_area", "servant_room", "store_room"]
 CATEGORICAL = ["property_type", "sector", "balcony", "agePossession", "furnishing_type", "luxury_category", "floor_category"]
@@ -40,28 +42,6 @@ FEATURES = NUMERIC + CATEGORICAL
 # Furnishing levels written as text, in level order 0, 1, 2.
 FURNISHING_NAMES = ["unfurnished", "semifurnished", "furnished"]
 SEED = 42
-# Tree growers batch more nodes per pass over the data with a larger node budget;
-# node ids are cached so deep trees do not re-route every row at every level.
-
-
-def _memory_mb(text: str) -> int:
-    text = text.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text) / (1024 * 1024))
-
-
-def _speed() -> dict:
-    return tree_speed(SparkSession.getActiveSession())
-
-
-def tree_speed(spark: SparkSession) -> dict:
-    """Node-statistics budget per pass: a quarter of the task JVM's memory, at most 1 GiB."""
-    conf = spark.sparkContext.getConf()
-    key = "spark.driver.memory" if spark.sparkContext.master.startswith("local") else "spark.executor.memory"
-    budget = max(256, min(1024, _memory_mb(conf.get(key, "1g")) // 4))
-    return {"maxMemoryInMB": budget, "cacheNodeIds": True}
 
 
 def furnishing_text(c: Column) -> Column:
@@ -143,16 +123,20 @@ def estimator(name: str, n_train: int = 1, y_std: float = 1.0):
     if name == "lasso":
         return LinearRegression(regParam=1.0, elasticNetParam=1.0, standardization=False, maxIter=200, **common)
     if name == "decision_tree":
-        return DecisionTreeRegressor(maxDepth=30, maxBins=256, minInstancesPerNode=1, seed=SEED, **_speed(), **common)
-    if name == "random_forest":
-        return RandomForestRegressor(
-            numTrees=100, maxDepth=30, maxBins=256, featureSubsetStrategy="all", bootstrap=True, seed=SEED, **_speed(), **common
-        )
+        memory = node_memory_mb(SparkSession.getActiveSession())
+        return DecisionTreeRegressor(maxDepth=30, maxBins=256, seed=SEED, maxMemoryInMB=memory, cacheNodeIds=True, **common)
     if name == "gradient_boosting":
         return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=256, seed=SEED, **common)
     raise ValueError(f"unknown model {name!r}")
 
 
+def fit_model(name: str, train: DataFrame, n_train: int, y_std: float):
+    """Fit a named price model to ``features`` and ``y``; the result adds ``pred`` to a DataFrame."""
+    if name == "random_forest":
+        return grow_forest(train, 100, KEY, seed=SEED)
+    return estimator(name, n_train, y_std).fit(train)
+
+
 def regression_scores(pred: DataFrame) -> dict:
     """R² on the log scale and MAE in crore after expm1, from one aggregate."""
     row = pred.agg(
@@ -174,7 +158,7 @@ def holdout_fit(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     prep = BasePreprocessor.fit(train)
     tr = prep.transform(train)
     stats = tr.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("y").alias("s")).first()
-    fitted = estimator(model, stats["n"], stats["s"] or 1.0).fit(tr)
+    fitted = fit_model(model, tr, stats["n"], stats["s"] or 1.0)
     scores = regression_scores(fitted.transform(prep.transform(test)))
     return spark.createDataFrame(
         [(model, int(stats["n"]), int(scores["n"]), scores["r2"], scores["mae"])],
@@ -228,7 +212,7 @@ def cross_validate(df: DataFrame, model: str, k: int = 10) -> list[tuple[int, in
         prep = BasePreprocessor.fit(train)
         tr = prep.transform(train)
         stats = tr.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("y").alias("s")).first()
-        fitted = estimator(model, stats["n"], stats["s"] or 1.0).fit(tr)
+        fitted = fit_model(model, tr, stats["n"], stats["s"] or 1.0)
         sc = regression_scores(fitted.transform(prep.transform(test)))
         out.append((fold, int(sc["n"]), sc["r2"]))
     return out
@@ -244,6 +228,8 @@ def cross_validate_price(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 # ---------------------------------------------------------------- final model
 
 FINAL_TREES = 500
+# Trees that the driver holds at a time.
+PART_TREES = 100
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -257,50 +243,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def fit_price_model(df: DataFrame, n_trees: int = FINAL_TREES):
-    """Base recipe plus one-hot sector and age, fitted on all rows; a bootstrap forest."""
-    prep = BasePreprocessor.fit(df, onehot=["sector", "agePossession"])
-    tr = prep.transform(df)
-    forest = RandomForestRegressor(
-        numTrees=n_trees,
-        maxDepth=30,
-        maxBins=256,
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        seed=SEED,
-        featuresCol="features",
-        labelCol="y",
-        predictionCol="pred",
-        **_speed(),
-    ).fit(tr)
-    return prep, forest, tr
-
-
-def save_price_model(prep: BasePreprocessor, forest, features: DataFrame, path: str) -> None:
-    """Save the forest, its preprocessing and the training feature table under ``path``."""
-    forest.write().overwrite().save(os.path.join(path, "forest"))
-    features.select(*KEY, "features", "y").write.mode("overwrite").parquet(os.path.join(path, "training_features"))
-    spark = features.sparkSession
-    spark.createDataFrame([(prep.to_json(),)], "preprocessing string").write.mode("overwrite").json(
-        os.path.join(path, "preprocessing")
-    )
+def grow_in_parts(train: DataFrame, n_trees: int, folder: str) -> Iterator[Forest]:
+    """Grow and save a large forest as smaller ones, of which the caller holds one at a time."""
+    for part, first in enumerate(range(0, n_trees, PART_TREES)):
+        forest = grow_forest(train, min(PART_TREES, n_trees - first), KEY, seed=SEED + part)
+        forest.save(os.path.join(folder, f"part-{part}"))
+        yield forest
+        del forest  # fitted trees are large, so they go before the next ones are grown
+
+
+def load_parts(n_trees: int, folder: str) -> Iterator[Forest]:
+    """The forests that ``grow_in_parts`` saved, one at a time."""
+    for part in range(math.ceil(n_trees / PART_TREES)):
+        yield Forest.load(os.path.join(folder, f"part-{part}"), "pred")
 
 
-def load_price_model(spark: SparkSession, path: str):
-    forest = RandomForestRegressionModel.load(os.path.join(path, "forest"))
-    text = spark.read.json(os.path.join(path, "preprocessing")).first()["preprocessing"]
-    return BasePreprocessor.from_json(text), forest
+def mean_prediction(df: DataFrame, forests: Iterator[Forest]) -> DataFrame:
+    """``df`` with ``pred``, the mean prediction of all trees of all forests; each forest is used and let go."""
+    out, trees = df.withColumn("_total", F.lit(0.0)), 0
+    for forest in forests:
+        total = F.col("_total") + F.col("pred") * forest.n_trees
+        out = cut_lineage(forest.transform(out).withColumn("_total", total).drop("pred"))
+        trees += forest.n_trees
+        del forest
+    return out.withColumn("pred", F.col("_total") / trees).drop("_total")
+
+
+def save_preprocessing(prep: BasePreprocessor, n_trees: int, features: DataFrame, path: str) -> None:
+    """Save the training feature table, then the preprocessing, which marks the model as complete."""
+    features.select(*KEY, "features", "y").write.mode("overwrite").parquet(os.path.join(path, "training_features"))
+    row = [(prep.to_json(), n_trees)]
+    spark = features.sparkSession
+    spark.createDataFrame(row, "preprocessing string, n_trees int").write.mode("overwrite").json(os.path.join(path, "preprocessing"))
 
 
 def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, n_trees: int = FINAL_TREES) -> DataFrame:
-    """Fit and save the final forest; one summary row."""
+    """Fit and save the final forest; one summary row.
+
+    Features are the base recipe plus indicators for sector and age class, fitted on all rows.
+    """
     df = cut_lineage(model_frame(spark, data_dir))
-    prep, forest, tr = fit_price_model(df, n_trees)
     path = model_dir or default_model_dir(spark, data_dir)
-    save_price_model(prep, forest, tr, path)
-    sc = regression_scores(forest.transform(tr))
+    prep = BasePreprocessor.fit(df, onehot=["sector", "agePossession"])
+    train = cut_lineage(prep.transform(df).select(*KEY, "price", "features", "y"))
+    scores = regression_scores(mean_prediction(train, grow_in_parts(train, n_trees, os.path.join(path, "forest"))))
+    save_preprocessing(prep, n_trees, train, path)
     return spark.createDataFrame(
-        [(int(sc["n"]), len(prep.feature_names()), n_trees, sc["r2"])],
+        [(int(scores["n"]), len(prep.feature_names()), n_trees, scores["r2"])],
         "n_rows bigint, n_features int, n_trees int, train_r2 double",
     )
 
@@ -313,28 +302,26 @@ def request_features(requests: DataFrame) -> DataFrame:
     )
 
 
-def predict(prep: BasePreprocessor, forest, requests: DataFrame) -> DataFrame:
+def predict(prep: BasePreprocessor, forests: Iterator[Forest], requests: DataFrame) -> DataFrame:
     """Price in crore per request; null for a null feature or an unseen category."""
     req = request_features(requests)
     ok = F.lit(True)
     for c in FEATURES:
         ok = ok & F.col(c).isNotNull()
     for c in CATEGORICAL:
-        levels = prep.codes.levels.get(c, [])
-        ok = ok & F.col(c).isin(levels) if levels else ok
-    scored = forest.transform(prep.transform(req.fillna(0, subset=NUMERIC).withColumn("_ok", ok)))
-    return scored.select("request_id", F.when(F.col("_ok"), F.expm1("pred")).alias("predicted_price"))
+        ok = ok & F.col(c).isin(prep.codes.levels.get(c, []))
+    ready = prep.transform(req.withColumn("_ok", ok).fillna(0, subset=NUMERIC)).select("request_id", "_ok", "features")
+    return mean_prediction(ready, forests).select("request_id", F.when(F.col("_ok"), F.expm1("pred")).alias("predicted_price"))
 
 
 def predict_prices(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every valuation request with the saved model (trained first if absent)."""
-    from parcelkit.sources import read_table
-
     path = model_dir or default_model_dir(spark, data_dir)
     if not path_exists(spark, os.path.join(path, "preprocessing", "_SUCCESS")):
         train_price_model(spark, data_dir, path)
-    prep, forest = load_price_model(spark, path)
-    return predict(prep, forest, read_table(spark, data_dir, "valuation_requests"))
+    saved = spark.read.json(os.path.join(path, "preprocessing")).first()
+    forests = load_parts(saved["n_trees"], os.path.join(path, "forest"))
+    return predict(BasePreprocessor.from_json(saved["preprocessing"]), forests, read_table(spark, data_dir, "valuation_requests"))
 
 
 # ---------------------------------------------------------------- insights
@@ -473,10 +460,9 @@ def standardized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "method string, feature string, coef double")
 
 
-def importance_forest(n_trees: int = 100):
-    return RandomForestRegressor(
-        numTrees=n_trees, maxDepth=30, maxBins=256, featureSubsetStrategy="all", bootstrap=True, seed=SEED, labelCol="y", **_speed()
-    )
+def importance_forest(train: DataFrame) -> Forest:
+    """The 100-tree forest whose view of the features is reported."""
+    return grow_forest(train, 100, ["_pid", "_ptype"], prediction_col="prediction", seed=SEED)
 
 
 def coded_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -489,9 +475,9 @@ def coded_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of a random forest and of gradient boosting fitted to price."""
     data, names = coded_features(spark, data_dir)
-    rf = importance_forest().fit(data)
+    rf = importance_forest(data)
     gb = GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=256, seed=SEED, labelCol="y").fit(data)
-    rows = [("random_forest", n, float(v)) for n, v in zip(names, rf.featureImportances.toArray())]
+    rows = [("random_forest", n, float(v)) for n, v in zip(names, rf.feature_importances())]
     rows += [("gradient_boosting", n, float(v)) for n, v in zip(names, gb.featureImportances.toArray())]
     return spark.createDataFrame(rows, "method string, feature string, importance double")
 
@@ -503,8 +489,8 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int
     removed: list[str] = []
     while True:
         sub = VectorAssembler(inputCols=remaining, outputCol="features").transform(data.drop("features"))
-        model = importance_forest().fit(sub)
-        imp = dict(zip(remaining, model.featureImportances.toArray()))
+        model = importance_forest(sub)
+        imp = dict(zip(remaining, model.feature_importances()))
         if len(remaining) <= keep:
             break
         weakest = min(remaining, key=lambda f: (imp[f], f))
@@ -515,6 +501,60 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int
     return spark.createDataFrame(rows, "feature string, selected boolean, rank int, importance double")
 
 
+# Listing columns that the model table leaves out.
+LEFT_OUT = ["study_room", "pooja_room", "others"]
+
+
+def in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` with ``place``, the row's place from 0 in the order of all rows."""
+    dealt = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    numbered = dealt.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    parts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).orderBy("_part").collect()
+    before, first = 0, []
+    for part in parts:  # as many as the table has partitions
+        first += [F.lit(part["_part"]), F.lit(before)]
+        before += part["n"]
+    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    start = F.create_map(*first)[F.col("_part")] if first else F.lit(0)
+    return numbered.withColumn("place", (start + within).cast("long")).drop("_part", "_id")
+
+
+def with_contiguous_folds(df: DataFrame, k: int, key: Sequence[str]) -> DataFrame:
+    """Add ``fold`` 0…k-1: rows in key order, cut into k parts of equal size (the first ones may have one more)."""
+    ordered = in_order(df, key)
+    n = ordered.count()
+    long_folds, size = n % k, n // k
+    in_long = F.col("place") < F.lit(long_folds * (size + 1))
+    fold = F.when(in_long, F.floor(F.col("place") / (size + 1))).otherwise(
+        F.floor((F.col("place") - long_folds) / max(size, 1))
+    )
+    return ordered.withColumn("fold", fold.cast("int")).drop("place")
+
+
+def feature_ablation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cross-validated R² of the price forest with and without the columns that the model table leaves out."""
+    listings = imputed_listings(spark, data_dir).withColumn("luxury_category", luxury_band()).withColumn("floor_category", floor_band())
+    listings = listings.withColumn("furnishing_type", F.col("furnishing_type").cast("string"))
+    codes = OrdinalEncoder.fit(listings, CATEGORICAL)
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC + LEFT_OUT]
+    coded = listings.select(
+        F.col("property_id").alias("_pid"),
+        F.col("property_type").alias("_ptype"),
+        F.col("price").alias("y"),
+        *numbers,
+        *[codes.column(c).alias(c) for c in CATEGORICAL],
+    )
+    folds = cut_lineage(with_contiguous_folds(coded, k, ["_pid", "_ptype"]))
+    rows = []
+    for variant, names in (("all", FEATURES + LEFT_OUT), ("reduced", FEATURES)):
+        data = VectorAssembler(inputCols=names, outputCol="features").transform(folds)
+        scores = [
+            regression_r2(importance_forest(data.filter(F.col("fold") != f)).transform(data.filter(F.col("fold") == f))) for f in range(k)
+        ]
+        rows.append((variant, sum(scores) / k))
+    return spark.createDataFrame(rows, "variant string, r2_mean double")
+
+
 def pca_components(spark: SparkSession, data_dir: str, variance: float = 0.95) -> DataFrame:
     """Fewest principal components of the scaled and one-hot features reaching ``variance``.
 
@@ -543,51 +583,56 @@ def pca_components(spark: SparkSession, data_dir: str, variance: float = 0.95) -
     return spark.createDataFrame(rows, "component int, explained_variance double, ratio double, cumulative_ratio double")
 
 
-PERMUTATION_BUCKET_ROWS = 10_000
-
-
-def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 30, seed: int = SEED) -> DataFrame:
-    """Mean and std of the fall in hold-out R² when one feature is shuffled among test rows.
+def shuffles(n_rows: int, n_features: int, repeats: int, seed: int) -> list[tuple[int, int, int, int]]:
+    """(feature, repeat, step, shift): place p takes its value from place (step * p + shift) mod ``n_rows``.
 
-    Each (feature, repeat) shuffle deals the test rows into hash buckets of at
-    most ~10,000 rows and permutes values inside each bucket by pairing two
-    seeded orders, so no task holds a whole test side; all shuffles are scored
-    in one pass of the forest.
+    A step without a common divisor with the number of rows reaches every place once.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.sql import Window
+    draw = random.Random(seed)
+    out = []
+    for feature in range(n_features):
+        for repeat in range(1, repeats + 1):
+            step = draw.randrange(1, max(n_rows, 2))
+            while math.gcd(step, n_rows) != 1:
+                step = draw.randrange(1, max(n_rows, 2))
+            out.append((feature, repeat, step, draw.randrange(max(n_rows, 1))))
+    return out
 
+
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 30, seed: int = SEED) -> DataFrame:
+    """Mean and std of the fall in hold-out R² when one feature is shuffled among all test rows."""
     data, names = coded_features(spark, data_dir)
-    data = cut_lineage(data.withColumn("is_test", hash_unit(SEED, ["_pid", "_ptype"]) < F.lit(0.2)))
+    data = cut_lineage(data.withColumn("is_test", holdout_flag(SEED, 0.2, ["_pid", "_ptype"])))
     train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
-    model = importance_forest().fit(train)
+    return shuffled_drops(importance_forest(train), test, names, repeats, seed)
+
+
+def shuffled_drops(model, test: DataFrame, names: Sequence[str], repeats: int, seed: int = SEED) -> DataFrame:
+    """Fall in R² of ``model`` per feature over ``repeats`` shuffles of ``test`` (_pid, _ptype, y, features)."""
     base = regression_r2(model.transform(test))
-    n_test = test.count()
-    buckets = max(1, math.ceil(n_test / PERMUTATION_BUCKET_ROWS))
-    vals = test.select("_pid", "_ptype", "y", vector_to_array("features").alias("x"))
-    grid = spark.createDataFrame([(i, r) for i in range(len(names)) for r in range(1, repeats + 1)], "f int, r int")
-    long = vals.withColumn("_one", F.lit(1)).join(
-        F.broadcast(grid.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
-    long = long.withColumn("b", F.pmod(F.xxhash64(F.lit(seed), "f", "r", "_pid", "_ptype"), F.lit(buckets)))
-    part = Window.partitionBy("f", "r", "b")
-    long = long.withColumn("k_own", F.row_number().over(part.orderBy("_pid", "_ptype"))).withColumn(
-        "k_src", F.row_number().over(part.orderBy(F.xxhash64(F.lit(seed + 1), "f", "r", "_pid", "_ptype"), "_pid", "_ptype"))
+    drawn = test.select(
+        F.xxhash64(F.lit(seed), "_pid", "_ptype").alias("_drawn"), "_pid", "_ptype", "y", vector_to_array("features").alias("x")
+    )
+    rows = in_order(drawn, ["_drawn", "_pid", "_ptype"])
+    n = rows.count()
+    plan = F.from_json(
+        F.lit(json.dumps([dict(zip(("f", "r", "step", "shift"), s)) for s in shuffles(n, len(names), repeats, seed)])),
+        "array<struct<f: int, r: int, step: bigint, shift: bigint>>",
     )
-    donors = long.select("f", "r", "b", F.col("k_src").alias("k_own"), F.col("x")[F.col("f")].alias("_v"))
-    shuffled = long.join(donors, ["f", "r", "b", "k_own"]).withColumn(
-        "x", F.transform("x", lambda v, i: F.when(i == F.col("f"), F.col("_v")).otherwise(v))
+    donors = rows.select(F.col("place").alias("source"), F.col("x").alias("_donor"))
+    shuffled = (
+        rows.select("y", "x", "place", F.explode(plan).alias("s"))
+        .select("y", "x", "s.f", "s.r", F.pmod(F.col("s.step") * F.col("place") + F.col("s.shift"), F.lit(n)).alias("source"))
+        .join(donors, "source")
+        .withColumn("x", F.transform("x", lambda v, i: F.when(i == F.col("f"), F.col("_donor")[i]).otherwise(v)))
+        .select("f", "r", "y", array_to_vector("x").alias("features"))
     )
-    scored = model.transform(shuffled.withColumn("features", array_to_vector("x")))
-    per = scored.groupBy("f", "r").agg(
-        (F.lit(1.0) - F.sum((F.col("y") - F.col("prediction")) ** 2) / (F.var_pop("y") * F.count(F.lit(1)))).alias("r2")
+    r2 = 1 - F.sum((F.col("y") - F.col("prediction")) ** 2) / (F.var_pop("y") * F.count(F.lit(1)))
+    drops = model.transform(shuffled).groupBy("f", "r").agg((F.lit(base) - r2).alias("drop"))
+    feature = F.array(*map(F.lit, names))[F.col("f")].alias("feature")
+    return drops.groupBy("f").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop")).select(
+        feature, "mean_drop", "std_drop"
     )
-    drops = per.groupBy("f").agg(
-        F.avg(F.lit(base) - F.col("r2")).alias("mean_drop"), F.stddev_pop(F.lit(base) - F.col("r2")).alias("std_drop")
-    ).collect()
-    by_f = {r["f"]: r for r in drops}
-    rows = [(n, float(by_f[i]["mean_drop"]), float(by_f[i]["std_drop"])) for i, n in enumerate(names)]
-    return spark.createDataFrame(rows, "feature string, mean_drop double, std_drop double")
 
 
 def regression_r2(pred: DataFrame) -> float:

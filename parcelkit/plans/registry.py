@@ -94,4 +94,5 @@ JOBS = {
     "recursive_feature_elimination": models.recursive_feature_elimination,
     "pca_components": models.pca_components,
     "permutation_importance": models.permutation_importance,
+    "feature_ablation": models.feature_ablation,
 }
