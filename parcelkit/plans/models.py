@@ -10,8 +10,8 @@ of the key, so they do not depend on partitioning.
 
 from __future__ import annotations
 
-import hashlib
 import json
+import logging
 import math
 import os
 import random
@@ -33,8 +33,11 @@ from parcelkit.operators.forest import Forest, grow_forest, node_memory_mb
 from parcelkit.operators.rows import hash_unit
 from parcelkit.plans.features import KEY, floor_band, luxury_band
 from parcelkit.plans.repair import build_model_table, holdout_flag, imputed_listings
-from parcelkit.session import checkpoint_dir, cut_lineage
+from parcelkit.session import cut_lineage
 from parcelkit.sources import read_table
+from parcelkit.sources.versions import folder_of, latest_version, new_version
+
+log = logging.getLogger(__name__)
 
 NUMERIC = ["bedRoom", "bathroom", "built_up_area", "servant_room", "store_room"]
 CATEGORICAL = ["property_type", "sector", "balcony", "agePossession", "furnishing_type", "luxury_category", "floor_category"]
@@ -225,6 +228,26 @@ def cross_validate_price(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return spark.createDataFrame(rows, "fold int, n_test bigint, r2 double")
 
 
+def mispriced_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Asking price of each listing against what a linear model expects that never saw the listing's fold.
+
+    ``gap`` is on the log scale: below 0 asks less than expected. A null price has no gap.
+    """
+    df = cut_lineage(with_folds(cut_lineage(model_frame(spark, data_dir)), k))
+    expected = None
+    for fold in range(1, k + 1):
+        train = df.filter((F.col("fold") != fold) & F.col("y").isNotNull())
+        prep = BasePreprocessor.fit(train)
+        fitted = estimator("linear").fit(prep.transform(train))
+        own = fitted.transform(prep.transform(df.filter(F.col("fold") == fold)))
+        own = own.select(*KEY, "price", "y", "pred", "fold")
+        expected = own if expected is None else expected.unionByName(own)
+    expected = cut_lineage(expected)
+    scores = expected.groupBy("fold").agg((1 - F.sum((F.col("y") - F.col("pred")) ** 2) / (F.var_pop("y") * F.count("y"))).alias("r2"))
+    log.info("R² of the expected prices, mean over %d folds: %s", k, scores.agg(F.avg("r2")).first()[0])
+    return expected.select(*KEY, "price", F.expm1("pred").alias("expected_price"), (F.col("y") - F.col("pred")).alias("gap"))
+
+
 # ---------------------------------------------------------------- final model
 
 FINAL_TREES = 500
@@ -232,17 +255,6 @@ FINAL_TREES = 500
 PART_TREES = 100
 
 
-def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the model trained on ``data_dir``, on storage that every executor can reach."""
-    return os.path.join(checkpoint_dir(spark), "price_model", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists in the file system that Spark uses for it."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def grow_in_parts(train: DataFrame, n_trees: int, folder: str) -> Iterator[Forest]:
     """Grow and save a large forest as smaller ones, of which the caller holds one at a time."""
     for part, first in enumerate(range(0, n_trees, PART_TREES)):
@@ -271,10 +283,10 @@ def mean_prediction(df: DataFrame, forests: Iterator[Forest]) -> DataFrame:
 
 def save_preprocessing(prep: BasePreprocessor, n_trees: int, features: DataFrame, path: str) -> None:
     """Save the training feature table, then the preprocessing, which marks the model as complete."""
-    features.select(*KEY, "features", "y").write.mode("overwrite").parquet(os.path.join(path, "training_features"))
+    features.select(*KEY, "features", "y").write.parquet(os.path.join(path, "training_features"))
     row = [(prep.to_json(), n_trees)]
     spark = features.sparkSession
-    spark.createDataFrame(row, "preprocessing string, n_trees int").write.mode("overwrite").json(os.path.join(path, "preprocessing"))
+    spark.createDataFrame(row, "preprocessing string, n_trees int").write.json(os.path.join(path, "preprocessing"))
 
 
 def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, n_trees: int = FINAL_TREES) -> DataFrame:
@@ -283,7 +295,7 @@ def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
     Features are the base recipe plus indicators for sector and age class, fitted on all rows.
     """
     df = cut_lineage(model_frame(spark, data_dir))
-    path = model_dir or default_model_dir(spark, data_dir)
+    path = new_version(model_dir or folder_of(spark, "price_model", data_dir))
     prep = BasePreprocessor.fit(df, onehot=["sector", "agePossession"])
     train = cut_lineage(prep.transform(df).select(*KEY, "price", "features", "y"))
     scores = regression_scores(mean_prediction(train, grow_in_parts(train, n_trees, os.path.join(path, "forest"))))
@@ -316,9 +328,11 @@ def predict(prep: BasePreprocessor, forests: Iterator[Forest], requests: DataFra
 
 def predict_prices(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every valuation request with the saved model (trained first if absent)."""
-    path = model_dir or default_model_dir(spark, data_dir)
-    if not path_exists(spark, os.path.join(path, "preprocessing", "_SUCCESS")):
-        train_price_model(spark, data_dir, path)
+    folder = model_dir or folder_of(spark, "price_model", data_dir)
+    path = latest_version(spark, folder, "preprocessing/_SUCCESS")
+    if path is None:
+        train_price_model(spark, data_dir, folder)
+        path = latest_version(spark, folder, "preprocessing/_SUCCESS")
     saved = spark.read.json(os.path.join(path, "preprocessing")).first()
     forests = load_parts(saved["n_trees"], os.path.join(path, "forest"))
     return predict(BasePreprocessor.from_json(saved["preprocessing"]), forests, read_table(spark, data_dir, "valuation_requests"))
@@ -396,26 +410,38 @@ def insight_coefficients(lr, names: list[str]) -> list[tuple]:
 
 
 def price_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares coefficients of log price on standardized features, with tests."""
-    lr, names, _, _ = insight_fit(spark, data_dir)
+    """Least-squares coefficients of log price on standardized features, with tests.
+
+    The quality of the fit, cross-validated too, is reported in the log.
+    """
+    lr, names, _, design = insight_fit(spark, data_dir)
+    log.info("price regression: %s", {**insight_summary(lr, len(names)), "cv_r2": insight_cross_validation(design)})
     return spark.createDataFrame(
         insight_coefficients(lr, names),
         "feature string, coef double, std_error double, t_value double, p_value double, ci_low double, ci_high double",
     )
 
 
-def insight_summary(spark: SparkSession, data_dir: str) -> dict:
-    """R², adjusted R², F statistic, AIC and BIC of the insight regression."""
-    lr, names, _, design = insight_fit(spark, data_dir)
+def insight_summary(lr, p: int) -> dict:
+    """R², adjusted R², F statistic, AIC and BIC of a regression on ``p`` features."""
     s = lr.summary
-    n, p = s.numInstances, len(names)
-    sse = float(s.meanSquaredError) * n
+    n = s.numInstances
     r2 = float(s.r2)
     f_stat = (r2 / p) / ((1 - r2) / (n - p - 1)) if p and n > p + 1 and r2 < 1 else None
-    ll = -n / 2 * (math.log(2 * math.pi) + math.log(sse / n) + 1)
+    ll = -n / 2 * (math.log(2 * math.pi) + math.log(float(s.meanSquaredError)) + 1)
     return {"r2": r2, "adj_r2": float(s.r2adj), "f": f_stat, "aic": 2 * (p + 1) - 2 * ll, "bic": math.log(n) * (p + 1) - 2 * ll}
 
 
+def insight_cross_validation(design: DataFrame, k: int = 10) -> float:
+    """Mean R² over ``k`` folds of the regression on the insight features."""
+    folds = cut_lineage(with_folds(design, k, key=["_pid"]))
+    scores = []
+    for fold in range(1, k + 1):
+        fitted = LinearRegression(solver="normal", regParam=0.0, labelCol="y").fit(folds.filter(F.col("fold") != fold))
+        scores.append(regression_r2(fitted.transform(folds.filter(F.col("fold") == fold))))
+    return sum(scores) / k
+
+
 def effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent price change per raw unit of each feature."""
     lr, names, stds, _ = insight_fit(spark, data_dir)

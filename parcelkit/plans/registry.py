@@ -5,7 +5,7 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from parcelkit.plans import eda, features, listings, models, recommender, repair
+from parcelkit.plans import eda, features, listings, market, models, recommender, refresh, repair
 from parcelkit.streaming import ingest
 
 JOBS = {
@@ -95,4 +95,8 @@ JOBS = {
     "pca_components": models.pca_components,
     "permutation_importance": models.permutation_importance,
     "feature_ablation": models.feature_ablation,
+    "mispriced_listings": models.mispriced_listings,
+    "listing_price_history": market.listing_price_history,
+    "asking_vs_catalogue_price": market.asking_vs_catalogue_price,
+    "refresh_model_data": refresh.refresh_model_data,
 }
