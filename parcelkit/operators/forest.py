@@ -21,6 +21,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelkit.session import cut_lineage
+
 # Always as many, so that a seed gives the same forest on any cluster.
 GROUPS = 8
 # A pass sends the statistics of all open nodes from every partition, so small partitions cost more than they gain.
@@ -94,7 +96,8 @@ def grow_forest(
     ``n_trees`` has to be at least ``GROUPS``.
     """
     partitions = max(1, math.ceil(train.count() / PARTITION_ROWS))
-    dealt = train.select(*key, "features", label).repartition(partitions, *key).sortWithinPartitions(*key).persist()
+    # Stored, so that the hundreds of short jobs of the growers do not each carry the plan of the features.
+    dealt = cut_lineage(train.select(*key, "features", label).repartition(partitions, *key).sortWithinPartitions(*key))
     memory = max(32, node_memory_mb(train.sparkSession) // GROUPS)
     sizes = [n_trees // GROUPS + (i < n_trees % GROUPS) for i in range(GROUPS)]
 
@@ -111,6 +114,4 @@ def grow_forest(
             labelCol=label,
         ).fit(dealt)
 
-    groups = side_by_side(grow, range(GROUPS))
-    dealt.unpersist()
-    return Forest(groups, prediction_col)
+    return Forest(side_by_side(grow, range(GROUPS)), prediction_col)
