@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelkit.operators.joins import sized_join
 from parcelkit.session import checkpoint_dir, cut_lineage
 from parcelkit.sources.tables import read_table
 
@@ -75,9 +76,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     """
     texts = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
     first = texts.groupBy(F.col("sha1").alias("_sha1")).agg(F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    repeated = first.filter("_n > 1").drop("_n")
+    repeated = cut_lineage(first.filter("_n > 1").drop("_n"))
     later = (F.col("_first") < F.col("page_id")) & (F.octet_length("html") >= least_bytes)
-    linked = texts.join(repeated, F.col("sha1") == F.col("_sha1"), "left").select(
+    # Few repeated contents are sent to the pages; only a long list makes the pages themselves move.
+    linked = sized_join(texts, repeated, F.col("sha1") == F.col("_sha1"), "left").select(
         "page_id", "url", "html", "sha1", F.when(later, F.col("_first")).alias("refers_to")
     )
 
