@@ -36,22 +36,13 @@ def sized_join(
     return left.join(right, on=on if not isinstance(on, tuple) else list(on), how=how)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, max_keys: int = 64) -> list:
-    """Keys holding at least ``min_share`` of the non-null rows (at most ``max_keys``).
-
-    The list is bounded by construction: at most 1 / min_share keys can qualify.
-    """
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """All keys holding at least ``min_share`` of the non-null rows: 1 / ``min_share`` at most."""
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return []
-    rows = (
-        counts.filter(F.col("_n") >= F.lit(min_share * total))
-        .orderBy(F.desc("_n"), F.col(key))
-        .limit(max_keys)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    return [r[0] for r in counts.filter(F.col("_n") >= F.lit(min_share * total)).orderBy(key).collect()]
 
 
 def skew_aware_lookup(

@@ -140,14 +140,16 @@ def shape_stats(df: DataFrame, col: str) -> DataFrame:
         F.kurtosis(x).alias("g2"),
         F.stddev_pop(x).alias("_sd"),
     )
-    n = F.col("n").cast("double")
-    skew = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
-    kurt = ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))
-    return agg.select(
-        "n",
-        F.when((F.col("n") >= 3) & (F.col("_sd") > 0), skew).alias("skewness"),
-        F.when((F.col("n") >= 4) & (F.col("_sd") > 0), kurt).alias("kurtosis"),
-    )
+    skewness, kurtosis = corrected_shape(F.col("n"), F.col("g1"), F.col("g2"), F.col("_sd"))
+    return agg.select("n", skewness.alias("skewness"), kurtosis.alias("kurtosis"))
+
+
+def corrected_shape(n: Column, g1: Column, g2: Column, sd: Column) -> tuple[Column, Column]:
+    """Bias-corrected skewness and excess kurtosis from the plain ones; null where undefined."""
+    n = n.cast("double")
+    skewness = g1 * F.sqrt(n * (n - 1)) / (n - 2)
+    kurtosis = ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
+    return F.when((n >= 3) & (sd > 0), skewness), F.when((n >= 4) & (sd > 0), kurtosis)
 
 
 def binned_counts(df: DataFrame, col: str, edges: Sequence[float], labels: Sequence[str]) -> DataFrame:
@@ -597,6 +599,104 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
+# Share of missing cells from which the long report raises an alert.
+REPORT_MISSING_SHARE = 0.01
+
+
+def profile_report(df: DataFrame) -> DataFrame:
+    """(column_name, statistic, value, text): one row per column and statistic, alerts included.
+
+    All cells are stacked and counted per column and value, so the work is spread over
+    the values of a column as well. Times count as seconds since 1970. An undefined
+    statistic has a null value, and an alert on it is 0. ``df`` is read three times, so
+    pass a stored table.
+    """
+    kinds, cells = [], []
+    for field in df.schema.fields:
+        c, kind = F.col(f"`{field.name}`"), field.dataType.typeName()
+        if kind == "string":
+            text, number = c, F.lit(None).cast("double")
+        elif kind == "timestamp":
+            text, number = F.lit(None).cast("string"), F.unix_micros(c) / 1e6
+        else:
+            kind, text, number = "number", F.lit(None).cast("string"), c.cast("double")
+        kinds.append((field.name, kind))
+        cells.append(F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), number.alias("number")))
+    stacked = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+
+    known = F.col("text").isNotNull() | F.col("number").isNotNull()
+    length = F.length("text")
+    counted = (
+        stacked.groupBy("column_name", "text", "number")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(~known, F.col("n"))).alias("nulls"),
+            F.count_if(known).alias("distinct"),
+            F.min(F.when(known, F.struct((-F.col("n")).alias("less"), "text"))).alias("_top"),
+            F.min(length).alias("min_length"),
+            (F.sum(length * F.col("n")) / F.sum(F.when(length.isNotNull(), F.col("n")))).alias("mean_length"),
+            F.max(length).alias("max_length"),
+            F.sum(F.when(F.col("number") == 0, F.col("n"))).alias("zeros"),
+        )
+    )
+    numbers = stacked.filter(F.col("number").isNotNull()).select("column_name", "number")
+    moments = numbers.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("number").alias("mean"),
+        F.stddev_samp("number").alias("std"),
+        F.min("number").alias("min"),
+        F.max("number").alias("max"),
+        F.skewness("number").alias("g1"),
+        F.kurtosis("number").alias("g2"),
+        F.stddev_pop("number").alias("sd"),
+    )
+    skewness, kurtosis = corrected_shape(F.col("n"), F.col("g1"), F.col("g2"), F.col("sd"))
+    moments = moments.withColumns({"skewness": skewness, "kurtosis": kurtosis}).drop("n", "g1", "g2", "sd")
+    quartiles = quantile_columns(numbers, "number", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["column_name"]).drop("n")
+    wide = df.sparkSession.createDataFrame(kinds, "column_name string, kind string")
+    for part in (counted, moments, quartiles):  # one row per column of the table
+        wide = wide.join(F.broadcast(part), "column_name", "left")
+    wide = wide.fillna(0, ["rows", "nulls", "distinct", "zeros"])
+
+    filled = F.col("rows") - F.col("nulls")
+    null_share = F.try_divide(F.col("nulls"), F.col("rows"))
+    every = {
+        "rows": F.col("rows"),
+        "nulls": F.col("nulls"),
+        "null_share": null_share,
+        "distinct": F.col("distinct"),
+        "top_count": -F.col("_top.less"),
+        "alert_constant": F.col("distinct") == 1,
+        "alert_unique": (F.col("distinct") == filled) & (filled > 0),
+        "alert_missing": null_share > REPORT_MISSING_SHARE,
+    }
+    measures = ["mean", "std", "min", "q1", "median", "q3", "max", "zeros", "skewness", "kurtosis"]
+    own = {
+        "number": {**{m: F.col(m) for m in measures}, "alert_skewed": F.abs("skewness") > SKEW_ALERT},
+        "timestamp": {"min": F.col("min"), "max": F.col("max")},
+        "string": {
+            "top": F.lit(None),
+            **{m: F.col(m) for m in ("min_length", "mean_length", "max_length")},
+            "alert_high_cardinality": F.col("distinct") > HIGH_CARDINALITY,
+        },
+    }
+
+    def rows_of(statistics: dict[str, Column]) -> Column:
+        out = []
+        for name, value in statistics.items():
+            value = value.cast("double")
+            if name.startswith("alert_"):
+                value = F.coalesce(value, F.lit(0.0))
+            text = F.col("_top.text") if name == "top" else F.lit(None).cast("string")
+            out.append(F.struct(F.lit(name).alias("statistic"), value.alias("value"), text.alias("text")))
+        return F.array(*out)
+
+    lists = F.coalesce(*[F.when(F.col("kind") == kind, rows_of({**every, **more})) for kind, more in own.items()])
+    return wide.select("column_name", F.explode(lists).alias("s")).select("column_name", "s.*")
+
+
 def _pairs(cols):
     return [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
 

@@ -14,7 +14,7 @@ from parcelkit.functions.text import derive_area, first_int
 from parcelkit.operators import stats as st
 from parcelkit.operators.quantiles import grouped_quantiles
 from parcelkit.operators.rows import duplicate_summary
-from parcelkit.plans.listings import listings, stored_listings, typed_ads
+from parcelkit.plans.listings import LISTING_COLUMNS, listings, stored_listings, typed_ads
 from parcelkit.sources import read_table
 
 NUMERIC_COLUMNS = ["price", "price_per_sqft", "area", "bedRoom", "bathroom", "floorNum"]
@@ -264,3 +264,8 @@ def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman, Cramér's V and nullity correlations between the listing columns."""
     return st.associations(listings(spark, data_dir), NUMERIC_COLUMNS, CATEGORY_COLUMNS, ["property_id", "property_type"])
+
+
+def listing_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics and alerts of every listings column as one long table, for monitoring."""
+    return st.profile_report(stored_listings(spark, data_dir, LISTING_COLUMNS))

@@ -45,6 +45,7 @@ JOBS = {
     "area_per_room_screen": eda.area_per_room_screen,
     "bootstrap_price_intervals": eda.bootstrap_price_intervals,
     "profile_listings": eda.profile_listings,
+    "listing_profile_report": eda.listing_profile_report,
     "association_matrix": eda.association_matrix,
     "extract_areas": features.extract_areas,
     "additional_room_flags": features.additional_room_flags,
