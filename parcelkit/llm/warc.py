@@ -25,6 +25,8 @@ from parcelkit.sources.tables import read_table
 
 RANGE_BYTES = 8 << 20
 READ_BYTES = 1 << 20
+# Larger archives give each task several ranges.
+MOST_TASKS = 20_000
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RECORD_START = b"WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -199,7 +201,10 @@ def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
     a damaged member, are skipped.
     """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
-    ranges = files.select("path", F.explode(starts).alias("start")).repartition("path", "start")
+    # The list of ranges is tiny for what it stands for, so the number of tasks comes from the bytes behind it.
+    total = files.agg(F.sum("bytes")).first()[0] or 0
+    tasks = min(total // range_bytes + 1, MOST_TASKS)
+    ranges = files.select("path", F.explode(starts).alias("start")).repartition(tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_folder(folder)
