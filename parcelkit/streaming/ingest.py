@@ -6,9 +6,10 @@ own batch id with overwrite, and the stream checkpoint records which files were
 consumed, so a restart neither loses nor doubles rows: a replayed batch simply
 rewrites its own folder.
 
-``ingest_listing_stream`` keeps an append-only log of cleaned ad rows; the
-listings table is the latest row per (property_id, property_type) over that
-log, so late or repeated rows change nothing. ``scrape_volume_by_day`` logs
+``ingest_listing_stream`` upserts by ad: each batch merges its rows into the listings
+table that the batch before it left and writes the result as the next version. The
+latest scrape of an ad wins, so late or repeated rows change nothing, and a reader needs
+no more than the newest version. ``scrape_volume_by_day`` logs
 per-batch (day, source, ad) counts and totals them, so late rows count in the
 day they were scraped whenever they arrive.
 """
@@ -21,9 +22,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.plans.listings import LISTING_COLUMNS, _typed, latest_ads, quarantine, reject_reason
+from parcelkit.plans.listings import LISTING_COLUMNS, _typed, combine_listings, latest_ads, quarantine, reject_reason
 from parcelkit.session import checkpoint_dir
 from parcelkit.sources.schemas import FLAT_ADS, HOUSE_ADS
+from parcelkit.sources.versions import latest_version
 
 SOURCES = {"flat": ("flat_ads", FLAT_ADS), "house": ("house_ads", HOUSE_ADS)}
 
@@ -55,13 +57,22 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 # ---------------------------------------------------------------- listings upsert
 
 
+def listings_folder(state: str, source: str) -> str:
+    """Where the versions of the listings table of one source lie."""
+    return os.path.join(state, "listings", source)
+
+
 def _ingest_handler(state: str, source: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         reason = reject_reason(F.col("property_id"), F.col("price"), F.col("bedRoom"))
         tagged = batch.withColumn("_reason", reason)
         kept = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-        cleaned = _typed(kept, source).select(*LISTING_COLUMNS)
-        cleaned.write.mode("overwrite").parquet(os.path.join(state, "log", f"source={source}", f"batch={batch_id}"))
+        rows = _typed(kept, source).select(*LISTING_COLUMNS)
+        version = os.path.join(listings_folder(state, source), f"version-{batch_id:020d}")
+        earlier = latest_version(batch.sparkSession, listings_folder(state, source), before=version)
+        if earlier:
+            rows = batch.sparkSession.read.parquet(earlier).unionByName(rows)
+        latest_ads(rows, ["property_id"]).write.mode("overwrite").parquet(version)
         quarantine(batch, source).write.mode("overwrite").parquet(
             os.path.join(state, "quarantine", f"source={source}", f"batch={batch_id}")
         )
@@ -70,7 +81,7 @@ def _ingest_handler(state: str, source: str):
 
 
 def ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
-    """Consume all arrived ad files into the listing log; returns the state folder."""
+    """Merge all newly arrived ad files into the listings table; returns the state folder."""
     state = _state_dir(spark, "ingest_listing_stream", state_dir)
     for source in SOURCES:
         _run(
@@ -82,9 +93,12 @@ def ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None, max
 
 
 def current_listings(spark: SparkSession, state: str) -> DataFrame:
-    """The listings table: latest logged row per (property_id, property_type)."""
-    log = spark.read.parquet(os.path.join(state, "log")).drop("source", "batch")
-    return latest_ads(log, ["property_id", "property_type"])
+    """The listings table as the last finished batches left it; empty before the first one."""
+    versions = [latest_version(spark, listings_folder(state, source)) for source in SOURCES]
+    found = [spark.read.parquet(path) for path in versions if path]
+    if found:
+        return combine_listings(*found)
+    return combine_listings(*[_typed(spark.createDataFrame([], schema), source) for source, (_, schema) in SOURCES.items()])
 
 
 def quarantined(spark: SparkSession, state: str) -> DataFrame:

@@ -60,13 +60,25 @@ def test_kmeans_elbow_laws(spark, small):
 
 def test_stream_equals_batch(spark, small, tmp_path):
     state = str(tmp_path / "state")
-    streamed = ingest.ingest_listing_stream(spark, small, state)
-    again = ingest.current_listings(spark, ingest.ingest(spark, small, state))
-    batch = listings.listings(spark, small)
-    cols = ["property_id", "property_type", "price", "scraped_at"]
-    s = sorted(tuple(r) for r in streamed.select(*cols).collect())
-    assert s == sorted(tuple(r) for r in batch.select(*cols).collect())
-    assert s == sorted(tuple(r) for r in again.select(*cols).collect())
+    streamed = {tuple(r) for r in ingest.ingest_listing_stream(spark, small, state).collect()}
+    again = ingest.current_listings(spark, ingest.ingest(spark, small, state)).collect()
+    batch = listings.listings(spark, small).select(*listings.LISTING_COLUMNS).collect()
+    assert streamed == {tuple(r) for r in batch} == {tuple(r) for r in again}
+    assert len(again) == len(batch)
+
+
+def test_stream_resumes_and_upserts_by_ad(spark, small, tmp_path):
+    data, state = tmp_path / "data", str(tmp_path / "state")
+    seen = None
+    for part in range(3):  # ads arrive in three parts, cut across the scrapes of an ad
+        for name in ("flat_ads", "house_ads"):
+            ads = spark.read.parquet(os.path.join(small, f"{name}.parquet"))
+            own = ads.filter(F.pmod(F.xxhash64(*ads.columns), F.lit(3)) == part)
+            own.coalesce(1).write.parquet(str(data / f"{name}-{part}.parquet"))
+        seen = ingest.ingest_listing_stream(spark, str(data), state).collect()
+    batch = listings.listings(spark, small).select(*listings.LISTING_COLUMNS).collect()
+    assert len(seen) == len(batch)
+    assert {tuple(r) for r in seen} == {tuple(r) for r in batch}
 
 
 def test_bootstrap_interval_laws(spark, small):
