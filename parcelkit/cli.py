@@ -13,6 +13,8 @@ import sys
 
 from parcelkit.session import build_session
 
+STREAMING_JOBS = ["ingest_listing_stream", "scrape_volume_by_day"]
+
 
 def main(argv: list[str] | None = None) -> int:
     from parcelkit.plans.registry import JOBS
@@ -21,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("--data", help="folder holding the input tables")
     parser.add_argument("--out", help="folder to write the result to")
+    parser.add_argument("--state", help="folder in which a streaming job keeps its state, so that the next run resumes")
     parser.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     parser.add_argument("--master", default=None, help="Spark master, for example local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -30,8 +33,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data or not args.out:
         parser.error("give a known job, --data and --out")
+    options = {"state_dir": args.state} if args.state else {}
+    if options and args.job not in STREAMING_JOBS:
+        parser.error(f"--state is for {', '.join(STREAMING_JOBS)}")
     spark = build_session(f"parcelkit-{args.job}", args.master)
-    df = JOBS[args.job](spark, args.data)
+    df = JOBS[args.job](spark, args.data, **options)
     if args.csv:
         from parcelkit.sources import write_csv
 
