@@ -18,6 +18,9 @@ from parcelkit.llm.quality import keep_good_documents
 from parcelkit.session import checkpoint_dir
 from parcelkit.sources.tables import read_table
 
+# Similarity, in percent, from which one of two documents adds too little to be trained on.
+SIMILAR_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -26,7 +29,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

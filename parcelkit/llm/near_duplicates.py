@@ -27,13 +27,14 @@ from parcelkit.session import cut_lineage
 from parcelkit.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+# Jaccard similarity of two shingle sets, in percent, from which their documents are near copies.
 SIMILAR_PERCENT = 85
 
 SYMBOLS = 128
 CHUNKS = 8
 CHUNK_SYMBOLS = 6
-# Of 128 symbols, sets with a similarity of 0.85 differ in 19 on average; 36 is over four standard deviations more.
-MAY_DIFFER = 36
+# Standard deviations above the expected number of differing symbols that similar sets may still have.
+MAY_DEVIATE = 4.2
 # Keys and families with more documents are compared in blocks of this size.
 BLOCK_ROWS = 500
 # Pairs found in one comparison before their documents are joined up.
@@ -80,6 +81,12 @@ def signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def may_differ(similar_percent: int) -> int:
+    """Symbols in which the signatures of sets with this similarity may differ: 36 at 85 %, 45 at 80 %."""
+    apart = 1 - similar_percent / 100
+    return round(SYMBOLS * apart + MAY_DEVIATE * (SYMBOLS * apart * (1 - apart)) ** 0.5)
+
+
 def signed_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, two fingerprints of the shingle set and its signature (null if empty)."""
 
@@ -190,8 +197,9 @@ def forest(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[labels[tied]])], ["a", "b"])
 
 
-def close_signatures(sets: DataFrame) -> DataFrame:
+def close_signatures(sets: DataFrame, similar_percent: int) -> DataFrame:
     """Links (a, b) that connect all sets which share a key and have close signatures."""
+    most = may_differ(similar_percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in cells_of(batches):
@@ -205,8 +213,8 @@ def close_signatures(sets: DataFrame) -> DataFrame:
                 at = at[cell[at] == cell[at + step]]
                 left = at[labels[at] != labels[at + step]]
                 small, large = np.minimum(size[left], size[left + step]), np.maximum(size[left], size[left + step])
-                left = left[100 * small >= SIMILAR_PERCENT * large]
-                left = left[np.count_nonzero(symbols[left] != symbols[left + step], axis=1) <= MAY_DIFFER]
+                left = left[100 * small >= similar_percent * large]
+                left = left[np.count_nonzero(symbols[left] != symbols[left + step], axis=1) <= most]
                 if len(left):
                     pairs.append((left, left + step))
                     held += len(left)
@@ -221,7 +229,7 @@ def close_signatures(sets: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
-def similar_sets(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def similar_sets(offsets: np.ndarray, shingles: np.ndarray, similar_percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of sets that are similar enough, by their exact intersections."""
     size = np.diff(offsets)
     owner = np.repeat(np.arange(len(size)), size)
@@ -239,10 +247,10 @@ def similar_sets(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray,
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
     union = size[:, None] + size[None] - common
-    return np.nonzero(np.triu(100 * common >= SIMILAR_PERCENT * union, 1))
+    return np.nonzero(np.triu(100 * common >= similar_percent * union, 1))
 
 
-def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed_links(families: DataFrame, docs: DataFrame, similar_percent: int) -> DataFrame:
     """Links (a, b) that connect the members (id, component) of each family with similar full sets."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +270,7 @@ def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
                 sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
                 offsets = sets.offsets.to_numpy()
                 values = sets.values.to_numpy()[offsets[0] : offsets[-1]]
-                left, right = similar_sets(offsets - offsets[0], values)
+                left, right = similar_sets(offsets - offsets[0], values, similar_percent)
                 labels[low:high] = low + join_up(np.arange(high - low), left, right)
             yield forest(ids, labels)
 
@@ -276,9 +284,10 @@ def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each document.
 
+    Documents are linked if their shingle sets have a similarity of ``similar_percent`` or more.
     Documents with equal shingle sets form one class, and only one member of each class
     is compared with others. A component is named by its smallest doc_id, and only that
     document is kept. Documents without words are linked with nothing. Rows that share a
@@ -288,8 +297,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prints = ["print_a", "print_b", "n_shingles"]
     usable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = cut_lineage(usable.groupBy(*prints).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")))
-    families = cut_lineage(connected_components(close_signatures(sets)))
-    groups = connected_components(confirmed_links(families, docs)).withColumnRenamed("id", "_member")
+    families = cut_lineage(connected_components(close_signatures(sets, similar_percent)))
+    groups = connected_components(confirmed_links(families, docs, similar_percent)).withColumnRenamed("id", "_member")
 
     named = sets.join(groups, F.col("id") == F.col("_member"), "left").select(
         *[F.col(p).alias(f"_{p}") for p in prints], F.coalesce("component", "id").alias("_component")
@@ -304,9 +313,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near copies; all columns stay."""
-    extra = near_duplicate_groups(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_extra_id"))
+    extra = near_duplicate_groups(docs, similar_percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_extra_id"))
     return docs.join(extra, docs["doc_id"] == F.col("_extra_id"), "left_anti")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from llm.helpers import SCHEMA, odd_documents, prose
 
+import corpus_pipeline
 from parcelkit.llm import chat, near_duplicates, packing, sharding, warc
 
 
@@ -48,6 +49,18 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_training_documents_lose_copies_of_four_fifths(spark):
+    base = prose(13, 200)
+    words = base.split()
+    # 196 shingles each; an edit inside the text changes five, so 4 apart edits leave 176 of 216 (0.81), 5 leave 171 of 221 (0.77).
+    near, far = ([w if i not in range(20, 20 + 30 * n, 30) else f"new{i}" for i, w in enumerate(words)] for n in (4, 5))
+    docs = spark.createDataFrame([(i, t, "en", "", 0, "", 0) for i, t in enumerate([base, " ".join(near)])], SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [0]
+    assert near_duplicates.drop_near_duplicates(docs).count() == 2
+    docs = spark.createDataFrame([(i, t, "en", "", 0, "", 0) for i, t in enumerate([base, " ".join(far)])], SCHEMA)
+    assert corpus_pipeline.near_duplicates(spark, docs, "").count() == 2
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
