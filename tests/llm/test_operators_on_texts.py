@@ -155,6 +155,16 @@ def test_quality_measures(spark):
     assert all(got[i]["kept"] for i in range(12, 72))
 
 
+def test_perplexity_bounds_follow_each_side_of_a_language(spark):
+    # Made-up scores: one language is wide above its median and narrow below, the other the reverse.
+    steps = [i / 500 for i in range(-500, 501)]
+    rows = [("a", 2 + x * (0.2 if x > 0 else 0.1)) for x in steps] + [("b", 3 + x * (0.1 if x > 0 else 0.2)) for x in steps]
+    bounds = quality.usual_perplexity(spark.createDataFrame(rows, "lang string, log_perplexity double"))
+    a, b = sorted(bounds.collect())
+    assert 1.6 < a["_lower"] < 1.7 and 2.5 < a["_upper"] < 2.7
+    assert 2.3 < b["_lower"] < 2.4 and 3.2 < b["_upper"] < 3.4
+
+
 def test_language_model_probabilities_add_up():
     import numpy as np
 
