@@ -1,36 +1,36 @@
 """Find personal data, and the words that would give it away after it is removed.
 
-Fixed patterns find addresses and numbers. A word near such an entity can still
-reveal it: if nearly every document with the word also has the entity beside it,
-reading the word is as good as reading the entity. How much a word discloses is the
-share of the entity's information content that the word carries, estimated from
-co-occurrence over the whole corpus; words above a threshold are removed as well.
+Fixed patterns find addresses and numbers. A word can still reveal such an entity: if
+nearly every document with the word also has the entity, reading the word is as good as
+reading the entity. How much a word discloses is the share of the entity's information
+content that the word carries, estimated from co-occurrence in the documents of the whole
+corpus. Words above a threshold are removed wherever they stand, in every text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from parcelkit.llm.words import SPACES, blocks, merge_counts
+from parcelkit.llm.words import SPACES, Block, blocks, merge_counts, mix
 from parcelkit.session import cut_lineage
 from parcelkit.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-# Characters before and after an entity in which a word counts as being beside it.
-CONTEXT_CHARS = 80
 # Share of an entity's information content from which a word discloses it.
 DISCLOSURE = 0.9
-# Documents with different texts in which word and entity must stand together.
-LEAST_TOGETHER = 3
+# Weight of the prior that a word says nothing about an entity, in documents.
+PRIOR = 0.5
+# Hashes by which copies of a text are told from other texts.
+SKETCHES = 4
+# Up to so many disclosing words are sent to every task; more are joined to the texts that have them.
+BROADCAST_WORDS = 1_000_000
 
 # Word counts that a task holds before it passes them on.
 WORDS_HELD = 1_500_000
@@ -88,59 +88,63 @@ def entity_key(text: str, kind: str, start: int, end: int) -> str:
     return f"{kind}:{value.lower() if kind in ('email', 'ip') else NOT_DIGIT.sub('', value)}"
 
 
-def words_beside(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
-    """(lower-case word, start, end) of the whole words in the context of an entity, itself left out."""
-    found = []
-    for low, high in ((max(0, start - CONTEXT_CHARS), start), (end, min(len(text), end + CONTEXT_CHARS))):
-        for m in WORD.finditer(text, low, high):
-            cut = (m.start() == low > 0 and not text[low - 1].isspace()) or (
-                m.end() == high < len(text) and not text[high].isspace()
-            )
-            if not cut:
-                found.append((m.group().lower(), *m.span()))
-    return found
+def word_places(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word within its text, in code points."""
+    chars = np.r_[0, np.cumsum((block.data & 0xC0) != 0x80)]
+    before = chars[block.offsets[:-1]][block.text_of_word()]
+    return chars[block.start] - before, chars[block.end] - before
+
 
+def outside_entities(block: Block, places: tuple[np.ndarray, np.ndarray], found: list[list]) -> np.ndarray:
+    """Whether each word overlaps none of the entities ``found`` in its text."""
+    outside = np.ones(len(block.start), bool)
+    for i, entities in enumerate(found):
+        low, high = block.first[i], block.first[i + 1]
+        for _, start, end in entities:
+            first = np.searchsorted(places[1][low:high], start, "right")
+            outside[low + first : low + np.searchsorted(places[0][low:high], end)] = False
+    return outside
 
-def spans_with_context(docs: DataFrame) -> DataFrame:
-    """Per row: the entities found, and each word beside one with the entity's key."""
+
+def documents_with_entities(docs: DataFrame) -> DataFrame:
+    """Distinct entities and words (hashes) of each text with an entity, and its sketches.
+
+    Copies of a text, even edited ones, agree in nearly all sketches; other texts in none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                spans, terms = [], []
-                for value in part.column(1):
-                    text = value.as_py() or ""
-                    own = find_entities(text)
-                    taken = sorted((s, e) for _, s, e in own)
-                    beside = []
-                    for kind, s, e in own:
-                        for word, a, b in words_beside(text, s, e):
-                            if not any(a < y and x < b for x, y in taken_near(taken, a, b)):
-                                beside.append({"entity": entity_key(text, kind, s, e), "term": word, "start": a, "end": b})
-                    spans.append([{"kind": k, "start": s, "end": e} for k, s, e in own])
-                    terms.append(beside)
+            for row, block in blocks(batch.column(0), SPACES, lower=True):
+                texts = [t or "" for t in batch.column(0).slice(row, block.n_texts).to_pylist()]
+                found = [find_entities(text) for text in texts]
+                hashes = block.hashes()
+                outside = outside_entities(block, word_places(block), found)
+                at, runs = block.grams(3, hashes)
+                entities, words, sketches = [], [], []
+                for i in (i for i, own in enumerate(found) if own):
+                    low, high = block.first[i], block.first[i + 1]
+                    a, b = np.searchsorted(at, [low, high])
+                    parts = runs[a:b] if b > a else hashes[low:high]
+                    entities.append(sorted({entity_key(texts[i], *entity) for entity in found[i]}))
+                    words.append(np.unique(hashes[low:high][outside[low:high]]).view(np.int64))
+                    sketches.append([int(mix(parts ^ np.uint64(k)).min().view(np.int64)) for k in range(SKETCHES)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(spans, SPANS), pa.array(terms, TERMS)], ["doc_id", "spans", "beside"]
+                    [
+                        pa.array(entities, pa.list_(pa.string())),
+                        pa.array(words, pa.list_(pa.int64())),
+                        *(pa.array([s[k] for s in sketches], pa.int64()) for k in range(SKETCHES)),
+                    ],
+                    ["entities", "words", *SKETCH_NAMES],
                 )
 
-    schema = (
-        "doc_id long, spans array<struct<kind: string, start: int, end: int>>, "
-        "beside array<struct<entity: string, term: string, start: int, end: int>>"
-    )
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = "entities array<string>, words array<long>, " + ", ".join(f"{name} long" for name in SKETCH_NAMES)
+    found = docs.select("text").mapInArrow(run, schema)
+    hashed = F.transform("entities", lambda e: F.xxhash64(e))
+    return found.select(F.monotonically_increasing_id().alias("row"), hashed.alias("entities"), "words", *SKETCH_NAMES)
 
 
+SKETCH_NAMES = [f"sketch_{k}" for k in range(SKETCHES)]
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-TERMS = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-
-
-def taken_near(taken: list[tuple[int, int]], start: int, end: int) -> list[tuple[int, int]]:
-    """The spans that may overlap [start, end); ``taken`` is sorted."""
-    import bisect
-
-    at = bisect.bisect_left(taken, (end, 0))
-    return taken[max(0, at - len(KINDS)) : at]
 
 
 def word_documents(docs: DataFrame) -> DataFrame:
@@ -170,76 +174,97 @@ def counts_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-@F.pandas_udf(T.LongType())
-def word_hash(words: pd.Series) -> pd.Series:
-    """The hash under which ``word_documents`` counts a word."""
-    out = np.zeros(len(words), np.int64)
-    for row, block in blocks(pa.array(words, pa.string()), SPACES, lower=True):
-        out[row + np.flatnonzero(block.n_words)] = block.hashes()[block.first[:-1][block.n_words > 0]].view(np.int64)
-    return pd.Series(out)
-
+def disclosing_words(docs: DataFrame) -> DataFrame:
+    """The hashes of the words that give an entity away (word).
 
-def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) of the words that give an entity away.
-
-    Disclosure is pmi(term; entity) / information(entity): 1 if the word stands in no
-    document without the entity, 0 if the two are independent. Copies of one text count
-    once where word and entity stand together.
+    Disclosure is pmi(word; entity) / information(entity): 1 if the word stands in no
+    document without the entity, 0 if the two are independent. How likely the entity is
+    in a document with the word is judged from the documents other than the one at hand,
+    with a small prior for independence; copies of one text are no further evidence. So a
+    word that meets an entity in one text only says nothing, and such pairs are not built.
     """
-    total = found.count()
-    contexts = found.filter(F.size("beside") > 0).select(
-        F.xxhash64(F.transform("beside", lambda b: F.struct(b["entity"], b["term"], b["start"]))).alias("context"),
-        F.explode(F.array_distinct(F.transform("beside", lambda b: F.struct(b["entity"], b["term"])))).alias("b"),
+    found = cut_lineage(documents_with_entities(docs))
+    owned = found.select("row", F.explode("entities").alias("entity"), *SKETCH_NAMES)
+    different = owned
+    for name in SKETCH_NAMES:  # of the texts that agree in a sketch, one stays
+        rest = [c for c in ("row", *SKETCH_NAMES) if c != name]
+        one = different.groupBy("entity", name).agg(F.min(F.struct(*rest)).alias("_one"))
+        different = one.select("entity", name, "_one.*")
+    different = cut_lineage(different.select("entity", "row"))
+    repeated = different.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("entity")
+    counts = owned.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).join(repeated, "entity")
+
+    marked = owned.select("row", "entity").join(repeated, "entity").join(
+        different.withColumn("different", F.lit(1)), ["entity", "row"], "left"
     )
     pairs = (
-        contexts.select("context", "b.entity", "b.term")
-        .groupBy("entity", "term", "context")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("entity", "term")
-        .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
-        .filter(F.col("texts") >= LEAST_TOGETHER)
-    )
-    entities = (
-        found.filter(F.size("beside") > 0)
-        .select(F.explode(F.array_distinct(F.transform("beside", lambda b: b["entity"]))).alias("entity"))
-        .groupBy("entity")
-        .agg(F.count(F.lit(1)).alias("n_entity"))
-    )
-    measured = (
-        pairs.join(entities, "entity")
-        .withColumn("word", word_hash("term"))
-        .join(word_documents(docs), "word")
-    )
-    n = F.lit(float(max(total, 1)))
-    pmi = F.log(n * F.col("together") / (F.col("n_entity") * F.greatest("n_docs", "together")))
-    information = F.log(n / F.col("n_entity"))
-    return measured.select("entity", "term", (pmi / information).alias("disclosure")).filter(
-        (information > 0) & (F.col("disclosure") >= DISCLOSURE)
+        marked.join(found.select("row", "words"), "row")
+        .select("entity", "different", F.explode("words").alias("word"))
+        .groupBy("entity", "word")
+        .agg(F.count(F.lit(1)).alias("together"), F.sum("different").alias("texts"))
+        .filter("texts > 1")
     )
+    measured = pairs.join(counts, "entity").join(word_documents(docs), "word")
+    usual = F.col("n_entity") / F.lit(float(max(docs.count(), 1)))
+    others = F.col("texts") - 1
+    share = F.col("together") / F.greatest("n_docs", "together")
+    likely = (share * others + PRIOR * usual) / (others + PRIOR)
+    return measured.filter((usual < 1) & (F.log(likely / usual) >= -DISCLOSURE * F.log(usual))).select("word").distinct()
+
+
+def with_disclosing_words(docs: DataFrame) -> tuple[DataFrame, Callable[[pa.RecordBatch], np.ndarray]]:
+    """``docs``, and what gives a task the sorted hashes of the words to remove from a batch of them.
+
+    If the words are too many to be sent to every task, ``docs`` gets a last column with
+    those that stand in each text.
+    """
+    words = cut_lineage(disclosing_words(docs))
+    if words.count() <= BROADCAST_WORDS:
+        every = np.sort(np.array([r["word"] for r in words.collect()], np.int64).view(np.uint64))
+        sent = docs.sparkSession.sparkContext.broadcast(every)
+        return docs, lambda batch: sent.value
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in blocks(batch.column(1), SPACES, lower=True):
+                print_of_text = batch.column(0).slice(row, block.n_texts).to_numpy()
+                own = pa.array(print_of_text[block.text_of_word()])
+                yield pa.RecordBatch.from_arrays([own, pa.array(block.hashes().view(np.int64))], ["_print", "word"])
+
+    printed = docs.select(F.xxhash64("text").alias("_print"), "text").mapInArrow(run, "_print long, word long")
+    per_text = printed.join(words, "word").groupBy("_print").agg(F.collect_set("word").alias("_words"))
+    joined = docs.join(per_text, F.xxhash64(docs["text"]) == F.col("_print"), "left").select(*[docs[c] for c in docs.columns], "_words")
+    return joined, lambda batch: np.unique(batch.column(batch.num_columns - 1).flatten().to_numpy()).view(np.uint64)
+
+
+def spans_of_texts(texts: pa.Array, words: np.ndarray) -> Iterator[list[dict]]:
+    """The spans to remove from each text: its entities, then the places of the ``words`` (sorted hashes)."""
+    words = np.sort(words)
+    for row, block in blocks(texts, SPACES, lower=True):
+        found = [find_entities(text or "") for text in texts.slice(row, block.n_texts).to_pylist()]
+        if len(words):
+            hashes, owner, places = block.hashes(), block.text_of_word(), word_places(block)
+            hit = words[np.minimum(np.searchsorted(words, hashes), len(words) - 1)] == hashes
+            for at in np.flatnonzero(hit & outside_entities(block, places, found)):
+                found[owner[at]].append((TERM, int(places[0][at]), int(places[1][at])))
+        for own in found:
+            yield [{"kind": kind, "start": start, "end": end} for kind, start, end in own]
 
 
 def find_private_spans(docs: DataFrame) -> DataFrame:
     """All spans to remove per row: doc_id, spans (kind, start, end), sorted by kind and start.
 
     Kinds come in the order of ``KINDS``, then ``term`` for disclosing words. A null or
-    empty text has no spans. Rows that share a doc_id get the disclosing words of all
-    of them only if their patterns match at the same places.
+    empty text has no spans.
     """
-    found = cut_lineage(spans_with_context(docs))
-    key = F.xxhash64("doc_id", "spans")
-    beside = found.filter(F.size("beside") > 0).select(key.alias("_key"), F.explode("beside").alias("b"))
-    revealed = (
-        beside.select("_key", "b.*")
-        .join(disclosing_terms(docs, found), ["entity", "term"])
-        .groupBy("_key")
-        .agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
-    )
-    with_spans = found.filter(F.size("beside") > 0).withColumn("_own", key)
-    extended = with_spans.join(revealed, F.col("_own") == F.col("_key"), "left").select(
-        "doc_id",
-        F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"),
-    )
-    return extended.unionByName(found.filter(F.size("beside") == 0).select("doc_id", "spans"))
+    texts, words_for = with_disclosing_words(docs.select("doc_id", "text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = pa.array(spans_of_texts(batch.column(1), words_for(batch)), SPANS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), spans], ["doc_id", "spans"])
+
+    return texts.mapInArrow(run, "doc_id long, spans array<struct<kind: string, start: int, end: int>>")
 
 
 def redact(text: str | None, spans) -> str | None:
@@ -254,17 +279,20 @@ def redact(text: str | None, spans) -> str | None:
     return "".join(out) + text[last:]
 
 
-@F.pandas_udf(T.StringType())
-def redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series([redact(t, s) for t, s in zip(texts, spans)], dtype=object)
-
-
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing words replaced in ``text``; other columns stay."""
-    spans = find_private_spans(docs).filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, docs["doc_id"] == F.col("_id"), "left")
-    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(redacted(docs["text"], F.col("_spans")))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    texts, words_for = with_disclosing_words(docs)
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.columns[: len(names)]
+            text = columns[names.index("text")]
+            clean = [redact(t, s) for t, s in zip(text.to_pylist(), spans_of_texts(text, words_for(batch)))]
+            columns[names.index("text")] = pa.array(clean, text.type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return texts.mapInArrow(run, docs.schema)
 
 
 def spans_of_kind(kind: str) -> Column:

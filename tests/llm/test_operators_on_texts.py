@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import pytest
 from llm.helpers import SCHEMA, odd_documents, prose
 
 from parcelkit.llm import decontamination, licenses, privacy, quality, token_counts
@@ -155,6 +156,27 @@ def test_quality_measures(spark):
     assert all(got[i]["kept"] for i in range(12, 72))
 
 
+@pytest.mark.parametrize("broadcast_words", [1_000_000, 0])
+def test_disclosing_words_go_wherever_they_stand(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(privacy, "BROADCAST_WORDS", broadcast_words)
+    # Made up: a nickname far from the address in two texts, after a letter of two bytes, and twice in one of them.
+    told = [f"é {prose(i, 60)} zanzibo {prose(20 + i, 60)} jo@example.org" for i in range(2)]
+    told[1] += " Zanzibo"
+    copies = [f"{prose(40, 90)} quuxly {prose(41, 90)} al@example.org {i}" for i in range(3)]
+    plain = [f"é {prose(200 + i, 80)}" for i in range(300)]
+    texts = [*told, *copies, *plain]
+    # Two rows share an id, one has none.
+    ids = [7, 7, None, *range(10, 10 + len(texts) - 3)]
+    docs = spark.createDataFrame([(i, t, "en", "", 0, "", k) for k, (i, t) in enumerate(zip(ids, texts))], SCHEMA)
+    rows = privacy.sanitise(docs).collect()
+    after = {r["key"]: r["text"] for r in rows}
+    assert len(rows) == len(texts)
+    assert after[0] == told[0].replace("zanzibo", "[term]").replace("jo@example.org", "[email]")
+    assert after[1] == told[1].replace("zanzibo", "[term]").replace("jo@example.org", "[email]").replace("Zanzibo", "[term]")
+    assert [after[k] for k in (2, 3, 4)] == [t.replace("al@example.org", "[email]") for t in copies]
+    assert all(after[k] == texts[k] for k in range(5, len(texts)))
+
+
 def test_perplexity_bounds_follow_each_side_of_a_language(spark):
     # Made-up scores: one language is wide above its median and narrow below, the other the reverse.
     steps = [i / 500 for i in range(-500, 501)]
