@@ -70,21 +70,43 @@ class PassageIndex:
         order = order_of_suffixes(text, depth)
         self.matrix = WaveletMatrix(text[order - 1], largest)
         numbers = np.arange(largest + 1)
+        self.begin = np.r_[0, np.cumsum(counts)]
         # The first place of each number in the order, less the start of its path through the matrix.
-        self.shift = np.cumsum(counts) - counts - self.matrix.follow(numbers, np.zeros_like(numbers))
+        self.shift = self.begin[:-1] - self.matrix.follow(numbers, np.zeros_like(numbers))
 
-    def repeated(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the text's passages of ``depth`` words occur more than once.
+    def search(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Look up the passages of ``depth`` words from each place in ``start``, from their last word to their first.
 
-        ``start`` holds the place of the first word of each. Returns the indexes of the
-        repeated ones and, for each, the low end of its range: equal for equal passages only.
+        Returns how many of its last words make a passage the only one (0 if it is repeated)
+        and, for repeated ones, the low end of its range: equal for equal passages only.
         """
+        single, ranges = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
         open_ones = np.arange(len(start))
-        low, high = np.zeros(len(start), np.int64), np.full(len(start), len(self.text), np.int64)
-        for step in reversed(range(self.depth)):
-            word = self.text[start[open_ones] + step]
-            low = self.shift[word] + self.matrix.follow(word, low)
-            high = self.shift[word] + self.matrix.follow(word, high)
+        word = self.text[start + self.depth - 1]
+        low, high = self.begin[word], self.begin[word + 1]
+        for read in range(1, self.depth + 1):
+            if read > 1:
+                word = self.text[start[open_ones] + self.depth - read]
+                both = self.matrix.follow(np.r_[word, word], np.r_[low, high])
+                low, high = self.shift[word] + both[: len(word)], self.shift[word] + both[len(word) :]
             several = high - low > 1
+            single[open_ones[~several]] = read
             open_ones, low, high = open_ones[several], low[several], high[several]
-        return open_ones, low
+        ranges[open_ones] = low
+        return single, ranges
+
+    def repeated(self, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, range) of the repeated passages among the ``count`` ones from each place in ``first`` on.
+
+        The words that make one passage single do the same for all others that hold them, so
+        those are passed over.
+        """
+        at, end = first, first + count
+        places, ranges = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        while len(at):
+            single, low = self.search(at)
+            places.append(at[single == 0])
+            ranges.append(low[single == 0])
+            at = at + np.where(single == 0, 1, self.depth - single + 1)
+            at, end = at[at < end], end[at < end]
+        return np.concatenate(places), np.concatenate(ranges)

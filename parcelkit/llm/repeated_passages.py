@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.llm.fm_index import PassageIndex
-from parcelkit.llm.words import SPACES, Block, blocks
+from parcelkit.llm.words import SPACES, Block, blocks, mix
 from parcelkit.sources.tables import read_table
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 4
 BLOCK_BYTES = 8 << 20
-# Text per shard; about a third as many words are indexed as it has bytes.
-SHARD_BYTES = 16 << 20
+# Text per shard; the index of a shard this small stays in a processor's cache.
+SHARD_BYTES = 4 << 20
 # Slots for phrases in the table of repeated phrases. Beyond some 30 GB of text it fills up
 # and lets more single phrases through, which costs transport but changes no result.
 MOST_SLOTS = 1 << 28
@@ -174,16 +174,17 @@ def pieces_by_shard(texts: DataFrame, window: int, shards: int, known) -> DataFr
                 pieces = Pieces(
                     docs[row + text], tags[row + text], at[head] - block.first[text], at[last] - at[head] + window, phrase[head]
                 )
+                # First and last window and size tell the whole piece.
                 repeated = later_copies(pieces, content[at[head]], content[at[last]])
                 yield packed(pieces.some(~repeated), at[head][~repeated], hashes, spans(pieces.some(repeated)), shards)
 
     return texts.select("doc", "tag", "text").mapInArrow(run, "shard int, " + ", ".join(f"{f} binary" for f in FIELDS))
 
 
-def later_copies(pieces: Pieces, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Pieces equal to one with a smaller (document, start). First and last window and size tell the whole piece."""
-    order = np.lexsort((pieces.start, pieces.doc, pieces.size, last, first))
-    head = heads_of(first[order], last[order], pieces.size[order])
+def later_copies(pieces: Pieces, *content: np.ndarray) -> np.ndarray:
+    """Which pieces are equal, in ``content`` and size, to one with a smaller (document, start)."""
+    order = np.lexsort((pieces.start, pieces.doc, pieces.size, *content))
+    head = heads_of(pieces.size[order], *[c[order] for c in content])
     earliest = np.repeat(order[head], np.diff(np.r_[head, len(order)]))
     later = np.zeros(len(order), bool)
     later[order] = (pieces.doc[order] != pieces.doc[earliest]) | (pieces.start[order] != pieces.start[earliest])
@@ -241,42 +242,38 @@ def repeats_in_shards(packed_pieces: DataFrame, window: int, shards: int) -> Dat
                 parts = [[c for c, w in zip(column, with_words) if w == wanted] for column in columns]
                 arrays = [np.frombuffer(b"".join(p), kind) for p, kind in zip(parts, FIELDS.values())]
                 pieces = Pieces(arrays[0], arrays[1], *[a.astype(np.int64) for a in arrays[2:4]], arrays[4])
-                if wanted:
-                    pieces = spans(repeated_in_shard(pieces, arrays[5], window))
-                columns_out = [pieces.doc, pieces.tag, pieces.start, pieces.size]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns_out], ["doc", "tag", "start", "size"])
+                for found in map(spans, repeated_in_shard(pieces, arrays[5], window)) if wanted else [pieces]:
+                    columns_out = [found.doc, found.tag, found.start, found.size]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns_out], ["doc", "tag", "start", "size"])
 
     dealt = packed_pieces.repartition(shards, "shard").sortWithinPartitions("shard")
     return dealt.mapInArrow(run, "doc long, tag long, start long, size long")
 
 
-def repeated_in_shard(pieces: Pieces, words: np.ndarray, window: int) -> Pieces:
-    """The windows of a shard's pieces that repeat an earlier one, as pieces of ``window`` words."""
-    # A phrase that reached the shard in one piece only has no window in common with another.
-    _, group, n = np.unique(pieces.phrase, return_inverse=True, return_counts=True)
-    met = n[group] > 1
+def repeated_in_shard(pieces: Pieces, words: np.ndarray, window: int) -> list[Pieces]:
+    """The words of a shard's pieces that repeat earlier ones: whole pieces, and windows of the others."""
+    # Pieces from different blocks may still be equal; one of each goes into the index.
     first = np.cumsum(pieces.size) - pieces.size
-    words, pieces = words[ranges(first[met], pieces.size[met])], pieces.some(met)
+    step = (np.arange(len(words)) - np.repeat(first, pieces.size)).astype(np.uint64)
+    content = np.add.reduceat(mix(words + (step << np.uint64(32))), first) if len(first) else first
+    copies = later_copies(pieces, content)
+    # A phrase with a single piece has no window in common with another.
+    _, group, n = np.unique(pieces.phrase[~copies], return_inverse=True, return_counts=True)
+    met = np.flatnonzero(~copies)[n[group] > 1]
+    copied, words, pieces = pieces.some(copies), words[ranges(first[met], pieces.size[met])], pieces.some(met)
     if not len(words):
-        return pieces
+        return [copied]
     _, number = np.unique(words, return_inverse=True)
     # Each piece is followed by a 0, which no search passes.
     first = np.cumsum(pieces.size + 1) - pieces.size - 1
     text = np.zeros(len(words) + len(first), np.int64)
     text[ranges(first, pieces.size)] = number + 1
-    index = PassageIndex(text, window)
-    windows = pieces.size - window + 1
-    owner = np.repeat(np.arange(len(first)), windows)
-    place = ranges(first, windows)
-    found, same = index.repeated(place)
-    own = pieces.some(owner[found])
-    own.start = own.start + place[found] - first[owner[found]]
-    own.size = np.full(len(found), window)
-    order = np.lexsort((own.start, own.doc, same))
-    head = heads_of(same[order])
-    earliest = np.repeat(order[head], np.diff(np.r_[head, len(order)]))
-    later = (own.doc[order] != own.doc[earliest]) | (own.start[order] != own.start[earliest])
-    return own.some(order[later])
+    place, same = PassageIndex(text, window).repeated(first, pieces.size - window + 1)
+    owner = np.searchsorted(first, place, "right") - 1
+    own = pieces.some(owner)
+    own.start = own.start + place - first[owner]
+    own.size = np.full(len(place), window)
+    return [copied, own.some(later_copies(own, same))]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -293,7 +290,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """(doc, tag, start, size): spans of words to remove from keyed texts; spans of one text may overlap."""
     spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = min(power_of_two(n_bytes / (4 * SHARD_BYTES)), 1 << 16)
+    groups = min(power_of_two(n_bytes / (16 * SHARD_BYTES)), 1 << 16)
     slots = min(max(power_of_two(n_bytes / 4), 1 << 16), MOST_SLOTS)
     groups = min(groups, slots // 8)
     # Together the slots are 32 MB at most, and large phrases a million at most.

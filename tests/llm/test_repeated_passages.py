@@ -65,8 +65,12 @@ def test_index_finds_what_repeats():
     text = rng.integers(1, 4, 500)
     text[::37] = 0
     text[-1] = 0
-    starts = np.array([s for s in range(495) if 0 not in text[s : s + 5]])
-    found, same = PassageIndex(text, 5).repeated(starts)
-    windows = [tuple(text[s : s + 5]) for s in starts]
-    assert set(found) == {i for i, w in enumerate(windows) if windows.count(w) > 1}
-    assert len(set(same)) == len({(s, windows[i]) for i, s in zip(found, same)}) == len({windows[i] for i in found})
+    first = np.flatnonzero(np.r_[True, text[:-1] == 0])
+    count = np.maximum(np.diff(np.r_[first, 500]) - 5, 0)
+    starts = [s for f, n in zip(first, count) for s in range(f, f + n)]
+    windows = {s: tuple(text[s : s + 5]) for s in starts}
+    assert all(0 not in w for w in windows.values())
+    found, same = PassageIndex(text, 5).repeated(first[count > 0], count[count > 0])
+    every = list(windows.values())
+    assert sorted(found) == [s for s in starts if every.count(windows[s]) > 1]
+    assert len(set(same)) == len({(r, windows[s]) for s, r in zip(found, same)}) == len({windows[s] for s in found})
