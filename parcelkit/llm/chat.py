@@ -47,7 +47,7 @@ def format_turn(role: str, text: str) -> tuple[str, int, int]:
     """(formatted turn, start and end of its text), the plainest form that reads back unchanged."""
     for name, body in ((role, text), (role, escape(text)), (quote(role), escape(text))):
         formatted = f"{START}{name}\n{body}{END}\n"
-        if START not in body and parse(formatted) == [(role, text)]:
+        if START not in body and END not in body and parse(formatted) == [(role, text)]:
             start = len(START) + len(name) + 1
             return formatted, start, start + len(body)
     raise ValueError(f"turn of role {role!r} does not survive formatting")

@@ -70,10 +70,11 @@ def anchors_of(words: Column, size: int, anchor_words: int) -> Column:
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Distinct windows (window, n_words, item_ids) of items (item_id, text).
 
-    An item shorter than a window is one window as a whole; an item without words, or
-    without an id, has none. Repeated items count once.
+    An item shorter than a window is one window as a whole; an item without words has none.
+    Repeated items count once. The windows of an item without an id count like all others,
+    but it is not among their ``items``.
     """
-    items = with_words(benchmark.filter("item_id is not null"), F.col("item_id").cast("string").alias("item"))
+    items = with_words(benchmark, F.col("item_id").cast("string").alias("item"))
     short = F.size("words") < size
     whole = items.filter(short & (F.size("words") > 0)).select(
         "item", F.array_join("words", " ").alias("window"), F.size("words").alias("n_words")

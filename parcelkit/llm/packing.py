@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 SPECIAL = "<|endoftext|>"
 SPECIAL_ID = 50256
+# White space without a break from this length on is more than the fast tokenizer's pattern search can take.
+LONG_BLANK = 50_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -126,13 +130,21 @@ def byte_pair_encoder(tokenizer_dir: str):
     vocabulary's JSON form.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding(
         "byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID}
     )
-    return lambda text: encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
+    patient = cache(lambda: Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+            return patient().encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all") if SPECIAL in text else encoding.encode_ordinary(text)
+
+    return encode
 
 
 def tokenized_pieces(

@@ -20,8 +20,8 @@ from parcelkit.sources.tables import read_table
 CELLS = 4096
 # A group above this share of the corpus, in any dimension, is placed on its own.
 LARGE_SHARE = 1 / 2048
-# A group above this share of one shard is split, so that it cannot unbalance a shard.
-SPLIT_SHARE = 1 / 4
+# A group that no shard can hold is split into pieces of about this share of a shard.
+PIECE_SHARE = 1 / 8
 # Pieces of a split group hold about this many rows at least, so that their sizes are near equal.
 PIECE_ROWS = 64
 
@@ -80,7 +80,7 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in a shard) to sized documents.
 
     Needs doc_id, text_group (equal for equal texts), size and words, and keeps these
-    columns. Equal texts share a shard unless their group is larger than a quarter of
+    columns. Equal texts share a shard unless their group is larger than a whole
     one; such a group is split by a hash of doc_id. ``docs`` is read several times, so
     pass a stored table. An empty table gives an empty result.
     """
@@ -92,8 +92,8 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
         return docs.select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")).limit(0)
 
     share = F.greatest(*[F.col(c) / F.lit(float(total[c] or 1)) for c in SIZES])
-    wanted = F.ceil(share * F.lit(2 / SPLIT_SHARE * shards))
-    pieces = F.when(share > SPLIT_SHARE / shards, F.greatest(F.lit(1), F.least(wanted, F.floor(F.col("rows") / PIECE_ROWS))))
+    wanted = F.ceil(share * F.lit(shards / PIECE_SHARE))
+    pieces = F.when(share > 1 / shards, F.greatest(F.lit(1), F.least(wanted, F.floor(F.col("rows") / PIECE_ROWS))))
     pieces = F.coalesce(pieces, F.lit(1))
     own = share > F.lit(LARGE_SHARE)
     cell = F.pmod(F.xxhash64("text_group"), F.lit(CELLS))

@@ -112,7 +112,7 @@ class Window:
 
     def at(self, place: int) -> bytes:
         """The bytes read so far from ``place`` on; more are read if there are none. Empty at the end."""
-        if place >= self.start + len(self.data):
+        if not self.start <= place < self.start + len(self.data):
             self.start, self.data = place, self.file.read_at(READ_BYTES, place)
         return self.data[place - self.start :]
 

@@ -44,12 +44,16 @@ def test_contamination_counts_words_inside_windows(spark):
         w = ALPHANUMERIC.findall(text)
         for i in range(max(1, len(w) - 9)):
             windows.setdefault(tuple(w[i : i + 10]), set()).add(str(item_id))
+    unnamed = prose(8, 12).split()  # this item has no id, but its windows count
+    for i in range(3):
+        windows.setdefault(tuple(unnamed[i : i + 10]), set())
     got = by_id(decontamination.find_contamination(docs, benchmark))
     for doc_id, text in texts_of(docs).items():
         w, hit, items = ALPHANUMERIC.findall(text.translate(LOWER)), set(), set()
         for n in {len(k) for k in windows}:
             for i in range(len(w) - n + 1):
-                if found := windows.get(tuple(w[i : i + n])):
+                found = windows.get(tuple(w[i : i + n]))
+                if found is not None:
                     hit.update(range(i, i + n))
                     items |= found
         row = got[doc_id]
