@@ -98,8 +98,9 @@ def patch_cells(
     """Apply (key, field, value) corrections: one pivot of the patches, one join.
 
     ``patches`` must hold at most one row per (key, field). ``fields`` maps each
-    patchable column to the type its value is cast to. The pivot runs over the
-    fixed list of patchable fields, so its width is bounded.
+    patchable column to the type its value is cast to; a value out of the type's range
+    changes nothing. The pivot runs over the fixed list of patchable fields, so its width
+    is bounded.
     """
     fields = dict(fields or {})
     wide = (
@@ -108,5 +109,5 @@ def patch_cells(
         .pivot(field_col, list(fields))
         .agg(F.first(value_col))
     )
-    wide = wide.select(key, *[F.col(f).cast(t).alias(f) for f, t in fields.items()])
+    wide = wide.select(key, *[F.col(f).try_cast(t).alias(f) for f, t in fields.items()])
     return update_from(df, wide, [key], list(fields))

@@ -18,7 +18,8 @@ import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -53,13 +54,21 @@ def furnishing_text(c: Column) -> Column:
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model table with furnishing as text and the log-price label ``y``."""
-    mt = build_model_table(spark, data_dir)
-    return mt.withColumn("furnishing_type", furnishing_text(F.col("furnishing_type"))).withColumn(
+    """Model table with furnishing as text and the log-price label ``y``, which is null for listings without a price."""
+    return with_label(build_model_table(spark, data_dir))
+
+
+def with_label(model_table: DataFrame) -> DataFrame:
+    return model_table.withColumn("furnishing_type", furnishing_text(F.col("furnishing_type"))).withColumn(
         "y", F.log1p("price")
     )
 
 
+def priced(df: DataFrame) -> DataFrame:
+    """The rows that a model can learn from or be judged by."""
+    return df.filter(F.col("price").isNotNull())
+
+
 @dataclass
 class BasePreprocessor:
     """The base recipe: z-scored numerics plus ordinal-coded categoricals."""
@@ -156,7 +165,13 @@ def regression_scores(pred: DataFrame) -> dict:
 
 def holdout_fit(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     """Fit one model on the training side of the hold-out split and score the test side."""
-    df = cut_lineage(model_frame(spark, data_dir).withColumn("is_test", holdout_flag(SEED, 0.2)))
+    return holdout_score(model_frame(spark, data_dir), model)
+
+
+def holdout_score(frame: DataFrame, model: str) -> DataFrame:
+    """As ``holdout_fit``, on a labelled model table. Listings without a price take no part."""
+    spark = frame.sparkSession
+    df = cut_lineage(priced(frame).withColumn("is_test", holdout_flag(SEED, 0.2)))
     train, test = df.filter(~F.col("is_test")), df.filter(F.col("is_test"))
     prep = BasePreprocessor.fit(train)
     tr = prep.transform(train)
@@ -223,7 +238,7 @@ def cross_validate(df: DataFrame, model: str, k: int = 10) -> list[tuple[int, in
 
 def cross_validate_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten-fold cross-validated R² of the linear log-price model."""
-    df = cut_lineage(with_folds(cut_lineage(model_frame(spark, data_dir)), k))
+    df = cut_lineage(with_folds(cut_lineage(priced(model_frame(spark, data_dir))), k))
     rows = cross_validate(df, "linear", k)
     return spark.createDataFrame(rows, "fold int, n_test bigint, r2 double")
 
@@ -294,7 +309,7 @@ def train_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
 
     Features are the base recipe plus indicators for sector and age class, fitted on all rows.
     """
-    df = cut_lineage(model_frame(spark, data_dir))
+    df = cut_lineage(priced(model_frame(spark, data_dir)))
     path = new_version(model_dir or folder_of(spark, "price_model", data_dir))
     prep = BasePreprocessor.fit(df, onehot=["sector", "agePossession"])
     train = cut_lineage(prep.transform(df).select(*KEY, "price", "features", "y"))
@@ -389,12 +404,32 @@ def insight_design(df: DataFrame) -> tuple[DataFrame, list[str], dict]:
     return assembled, [names[i] for i in keep], stds
 
 
-def insight_fit(spark: SparkSession, data_dir: str):
-    mt = cut_lineage(build_model_table(spark, data_dir).withColumn("y", F.log1p("price")))
-    design, names, stds = insight_design(mt)
+def independent_columns(design: DataFrame, tolerance: float = 1e-8) -> list[int]:
+    """Indexes of the ``features`` that are no linear combination of those before them.
+
+    Only the correlation matrix of the bounded feature set reaches the driver.
+    """
+    from pyspark.ml.stat import Correlation
+
+    left = Correlation.corr(design, "features").first()[0].toArray()
+    kept = []
+    for i in range(len(left)):
+        if left[i, i] > tolerance:
+            kept.append(i)
+            left = left - np.outer(left[:, i], left[i]) / left[i, i]
+    return kept
+
+
+def insight_fit(model_table: DataFrame):
+    """Regression of log price on the insight features; (fit, features used, std of every feature, design)."""
+    design, names, stds = insight_design(cut_lineage(model_table.withColumn("y", F.log1p("price"))))
     design = cut_lineage(design)
+    used = independent_columns(design)
+    if len(used) < len(names):
+        slicer = VectorSlicer(inputCol="features", outputCol="used", indices=used)
+        design = slicer.transform(design).drop("features").withColumnRenamed("used", "features")
     lr = LinearRegression(solver="normal", regParam=0.0, featuresCol="features", labelCol="y").fit(design)
-    return lr, names, stds, design
+    return lr, [names[i] for i in used], stds, design
 
 
 def insight_coefficients(lr, names: list[str]) -> list[tuple]:
@@ -414,10 +449,16 @@ def price_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The quality of the fit, cross-validated too, is reported in the log.
     """
-    lr, names, _, design = insight_fit(spark, data_dir)
+    return price_insights_of(build_model_table(spark, data_dir))
+
+
+def price_insights_of(model_table: DataFrame) -> DataFrame:
+    """As ``price_insights``. Features that are constant or follow from others have weight 0 and no errors."""
+    lr, names, stds, design = insight_fit(model_table)
     log.info("price regression: %s", {**insight_summary(lr, len(names)), "cv_r2": insight_cross_validation(design)})
-    return spark.createDataFrame(
-        insight_coefficients(lr, names),
+    left_out = [(name, 0.0, *[None] * 5) for name in stds if name not in names]
+    return model_table.sparkSession.createDataFrame(
+        insight_coefficients(lr, names) + left_out,
         "feature string, coef double, std_error double, t_value double, p_value double, ci_low double, ci_high double",
     )
 
@@ -444,14 +485,19 @@ def insight_cross_validation(design: DataFrame, k: int = 10) -> float:
 
 def effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent price change per raw unit of each feature."""
-    lr, names, stds, _ = insight_fit(spark, data_dir)
+    return effect_sizes_of(build_model_table(spark, data_dir))
+
+
+def effect_sizes_of(model_table: DataFrame) -> DataFrame:
+    """As ``effect_sizes``. Constant features have no effect size; those that follow from others have weight 0."""
+    lr, names, stds, _ = insight_fit(model_table)
     rows = []
     for name, coef in zip(names, lr.coefficients):
         sd = stds.get(name, 0.0)
         pct = 100.0 * math.expm1(coef / sd) if sd > 0 else None
         rows.append((name, float(coef), float(sd), pct))
-    rows += [(name, 0.0, 0.0, None) for name in stds if name not in names]  # constant features explain nothing
-    return spark.createDataFrame(rows, "feature string, coef double, feature_std double, pct_change_per_unit double")
+    rows += [(name, 0.0, float(sd), 0.0 if sd > 0 else None) for name, sd in stds.items() if name not in names]
+    return model_table.sparkSession.createDataFrame(rows, "feature string, coef double, feature_std double, pct_change_per_unit double")
 
 
 def coded_design(df: DataFrame, target: str = "price") -> tuple[DataFrame, list[str]]:
@@ -465,7 +511,11 @@ def coded_design(df: DataFrame, target: str = "price") -> tuple[DataFrame, list[
 
 def standardized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso, least-squares and ridge weights of z-scored, ordinal-coded features for price."""
-    mt = cut_lineage(build_model_table(spark, data_dir).withColumn("furnishing_type", F.col("furnishing_type").cast("string")))
+    return standardized_coefficients_of(build_model_table(spark, data_dir))
+
+
+def standardized_coefficients_of(model_table: DataFrame) -> DataFrame:
+    mt = cut_lineage(priced(model_table).withColumn("furnishing_type", F.col("furnishing_type").cast("string")))
     wide, names = coded_design(mt)
     scaler = Standardizer.fit(wide, names)
     keep = [c for c in names if scaler.stds[c] > 0]
@@ -483,7 +533,7 @@ def standardized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         m = est.fit(z)
         coef = dict(zip(keep, m.coefficients))
         rows += [(method, c, float(coef.get(c, 0.0))) for c in names]
-    return spark.createDataFrame(rows, "method string, feature string, coef double")
+    return mt.sparkSession.createDataFrame(rows, "method string, feature string, coef double")
 
 
 def importance_forest(train: DataFrame) -> Forest:
@@ -492,7 +542,7 @@ def importance_forest(train: DataFrame) -> Forest:
 
 
 def coded_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    mt = cut_lineage(build_model_table(spark, data_dir).withColumn("furnishing_type", F.col("furnishing_type").cast("string")))
+    mt = cut_lineage(priced(build_model_table(spark, data_dir)).withColumn("furnishing_type", F.col("furnishing_type").cast("string")))
     wide, names = coded_design(mt)
     wide = wide.fillna(0.0, subset=NUMERIC)
     return VectorAssembler(inputCols=names, outputCol="features").transform(wide), names
@@ -559,7 +609,7 @@ def with_contiguous_folds(df: DataFrame, k: int, key: Sequence[str]) -> DataFram
 
 def feature_ablation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cross-validated R² of the price forest with and without the columns that the model table leaves out."""
-    listings = imputed_listings(spark, data_dir).withColumn("luxury_category", luxury_band()).withColumn("floor_category", floor_band())
+    listings = priced(imputed_listings(spark, data_dir)).withColumn("luxury_category", luxury_band()).withColumn("floor_category", floor_band())
     listings = listings.withColumn("furnishing_type", F.col("furnishing_type").cast("string"))
     codes = OrdinalEncoder.fit(listings, CATEGORICAL)
     numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC + LEFT_OUT]
