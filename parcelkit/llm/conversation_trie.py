@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit.session import cut_lineage
@@ -110,14 +110,27 @@ def digest_of_ids(members: DataFrame, key: list[str]) -> DataFrame:
 def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     """Add up ``values`` over the subtree of every node of ``nodes`` (id, parent, values), itself included.
 
-    ``parent`` is null for roots. Returns (id, values).
+    Ids are structs with a ``depth``, which grows from parent to child; ``parent`` is null for
+    roots. Returns (id, values).
+
+    In each round one binary digit of the depth decides which nodes with a single child are
+    cut out: those that have it set and whose child has not. That halves a chain, and never
+    takes two neighbours. After the last digit the two swap their parts.
     """
     kids = nodes.filter("parent is not null").groupBy(F.col("parent").alias("_p")).agg(F.count(F.lit(1)).alias("kids"))
-    edge = {f"edge_{v}": F.lit(0).cast("long") for v in values}  # what was cut out between a node and its parent
-    active = nodes.join(kids, F.col("id") == F.col("_p"), "left").withColumn("kids", F.coalesce("kids", F.lit(0)))
-    active = cut_lineage(active.select("id", "parent", "kids", *values).withColumns(edge))
+    edges = [f"edge_{v}" for v in values]  # what was cut out between a node and its parent
+    deepest = nodes.agg(F.max("id.depth")).first()[0] or 0
+    active = nodes.join(kids, F.col("id") == F.col("_p"), "left").select(
+        "id",
+        "parent",
+        F.coalesce("kids", F.lit(0)).alias("kids"),
+        F.lit(1).cast("long").alias("digit"),
+        *values,
+        *[F.lit(0).cast("long").alias(e) for e in edges],
+    )
+    active = cut_lineage(active)
     finished, cut_out = [], []
-    while True:
+    while not active.isEmpty():
         leaf = F.col("kids") == 0
         finished.append(active.filter(leaf).select("id", *values))
         raked = (
@@ -129,44 +142,35 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
                 *[F.sum(F.when(leaf, F.col(v) + F.col(f"edge_{v}")).otherwise(0)).alias(f"_{v}") for v in values],
             )
         )
-        inner = active.filter(~leaf).join(raked, F.col("id") == F.col("_p")).select(
-            "id", "parent", F.col("left").alias("kids"), "child", *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values], *edge
-        )
-        inner = cut_lineage(inner)
-
-        def drawn(node: str, number: int = len(finished)) -> Column:
-            return F.xxhash64(F.lit(number), F.col(node))
-
-        # A node is cut out if it draws less than both neighbours, so they never go with it.
-        smallest = (drawn("id") < drawn("child")) & (drawn("id") < drawn("parent"))
-        goes = F.coalesce((F.col("kids") == 1) & F.col("parent").isNotNull() & smallest, F.lit(False))
-        gone = inner.filter(goes).select(
-            F.col("child").alias("_below"),
-            F.col("id").alias("_gone"),
-            F.col("parent").alias("_above"),
-            *[F.col(v).alias(f"_{v}") for v in values],
-            *[F.col(e).alias(f"_{e}") for e in edge],
+        sums = [(F.col(v) + F.col(f"_{v}")).alias(v) for v in values]
+        inner = active.filter(~leaf).join(raked, F.col("id") == F.col("_p")).select("id", "parent", "left", "child", "digit", *sums, *edges)
+
+        own, below = (F.col(c).bitwiseAND(F.abs("digit")) != 0 for c in ("id.depth", "child.depth"))
+        drawn = F.when(F.col("digit") > 0, own & ~below).otherwise(~own & below)
+        goes = F.coalesce((F.col("left") == 1) & F.col("parent").isNotNull() & drawn, F.lit(False))
+        # A node that goes leaves what it knows to its child.
+        known = F.struct("id", "parent", F.col("left").alias("kids"), "digit", *values, *edges)
+        met = inner.groupBy(F.when(goes, F.col("child")).otherwise(F.col("id")).alias("node")).agg(
+            F.max(F.when(~goes, known)).alias("own"), F.max(F.when(goes, known)).alias("gone")
         )
-        linked = inner.filter(~goes).join(gone, F.col("id") == F.col("_below"), "left")
-        linked = cut_lineage(linked)
-        moved = F.col("_gone").isNotNull()
+        met = cut_lineage(met)
+        moved = F.col("gone").isNotNull()
         cut_out.append(
-            linked.filter(moved).select(
-                F.col("_gone").alias("id"), F.col("id").alias("below"), *[(F.col(f"_{v}") + F.col(f"edge_{v}")).alias(v) for v in values]
+            met.filter(moved).select(
+                "gone.id", F.col("node").alias("below"), *[(F.col(f"gone.{v}") + F.col(f"own.edge_{v}")).alias(v) for v in values]
             )
         )
-        active = linked.select(
-            "id",
-            F.when(moved, F.col("_above")).otherwise(F.col("parent")).alias("parent"),
-            "kids",
-            *values,
-            *[
-                (F.col(f"edge_{v}") + F.when(moved, F.col(f"_{v}") + F.col(f"_edge_{v}")).otherwise(0)).alias(f"edge_{v}")
-                for v in values
-            ],
+        next_digit = F.when(F.abs("own.digit") * 2 > deepest, -F.signum("own.digit")).otherwise(F.col("own.digit") * 2)
+        active = met.select(
+            F.col("node").alias("id"),
+            F.when(moved, F.col("gone.parent")).otherwise(F.col("own.parent")).alias("parent"),
+            "own.kids",
+            next_digit.cast("long").alias("digit"),
+            *[f"own.{v}" for v in values],
+            *[(F.col(f"own.{e}") + F.when(moved, F.col(f"gone.{v}") + F.col(f"gone.{e}")).otherwise(0)).alias(e) for v, e in zip(values, edges)],
         )
-        if linked.isEmpty():
-            break
+    if not finished:
+        return nodes.select("id", *values)
     return expanded(stacked(finished), stacked(cut_out), values)
 
 

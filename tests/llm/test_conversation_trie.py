@@ -59,8 +59,11 @@ def test_same_as_dictionaries(spark, monkeypatch, chunk):
 
 
 def test_one_long_chain(spark):
-    nodes = spark.range(300).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent"), F.col("id").alias("v"))
-    got = {r["id"]: r["v"] for r in ct.subtree_totals(nodes, ["v"]).collect()}
+    def node(depth):
+        return F.struct(depth.alias("depth"), F.lit(7).alias("conv_id"))
+
+    nodes = spark.range(300).select(node(F.col("id")).alias("id"), F.when(F.col("id") > 0, node(F.col("id") - 1)).alias("parent"), F.col("id").alias("v"))
+    got = {r["id"]["depth"]: r["v"] for r in ct.subtree_totals(nodes, ["v"]).collect()}
     assert got == {i: sum(range(i, 300)) for i in range(300)}
 
 
