@@ -381,8 +381,9 @@ def engineer(df: DataFrame, projects: DataFrame, weights: DataFrame) -> DataFram
     """All engineered features of a listings frame; the raw text columns are dropped."""
     out = with_areas(df).withColumns(room_flags()).withColumn("agePossession", age_class())
     out = with_luxury_score(fill_features(out, projects), weights)
-    out = with_furnishing_type(out)
-    return cut_lineage(out.select(*ENGINEERED_COLUMNS))
+    # Stored, because the clusters of furnishings take several passes.
+    stored = cut_lineage(out.select(*[c for c in ENGINEERED_COLUMNS if c != "furnishing_type"], "furnishDetails"))
+    return cut_lineage(with_furnishing_type(stored).select(*ENGINEERED_COLUMNS))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import os
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -26,12 +27,15 @@ from pyspark.ml.regression import (
     GBTRegressor,
     LinearRegression,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelkit.operators.encode import OneHotEncoder, OrdinalEncoder, Standardizer
+from parcelkit.operators.extra_trees import ExtraTrees
 from parcelkit.operators.forest import Forest, grow_forest, node_memory_mb
+from parcelkit.operators.level_trees import adaptive_boost, boost
 from parcelkit.operators.rows import hash_unit
+from parcelkit.operators.shapley import shapley_values
 from parcelkit.plans.features import KEY, floor_band, luxury_band
 from parcelkit.plans.repair import build_model_table, holdout_flag, imputed_listings
 from parcelkit.session import cut_lineage
@@ -146,6 +150,12 @@ def fit_model(name: str, train: DataFrame, n_train: int, y_std: float):
     """Fit a named price model to ``features`` and ``y``; the result adds ``pred`` to a DataFrame."""
     if name == "random_forest":
         return grow_forest(train, 100, KEY, seed=SEED)
+    if name == "extra_trees":
+        return ExtraTrees(train, 100, KEY, seed=SEED)
+    if name == "regularized_boosting":
+        return boost(train)
+    if name == "adaboost":
+        return adaptive_boost(train)
     return estimator(name, n_train, y_std).fit(train)
 
 
@@ -214,6 +224,21 @@ def gbt_price_model(spark, data_dir):
     return holdout_fit(spark, data_dir, "gradient_boosting")
 
 
+def extra_trees_price_model(spark, data_dir):
+    """Hold-out score of 100 extremely randomised trees."""
+    return holdout_fit(spark, data_dir, "extra_trees")
+
+
+def regularized_boosting_price_model(spark, data_dir):
+    """Hold-out score of 100 boosted depth-6 trees with penalised leaf weights."""
+    return holdout_fit(spark, data_dir, "regularized_boosting")
+
+
+def adaboost_price_model(spark, data_dir):
+    """Hold-out score of the weighted median of 50 adaptively boosted depth-3 trees."""
+    return holdout_fit(spark, data_dir, "adaboost")
+
+
 def with_folds(df: DataFrame, k: int, seed: int = SEED, key: Sequence[str] = KEY) -> DataFrame:
     """Add ``fold`` 1…k: rows in the order of a seeded hash of the key, cut into k parts of near-equal size."""
     drawn = df.withColumn("_u", hash_unit(seed + 1, key))
@@ -551,11 +576,14 @@ def coded_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of a random forest and of gradient boosting fitted to price."""
     data, names = coded_features(spark, data_dir)
-    rf = importance_forest(data)
+    return impurity_importances(data, names, importance_forest(data))
+
+
+def impurity_importances(data: DataFrame, names: Sequence[str], rf: Forest) -> DataFrame:
     gb = GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=256, seed=SEED, labelCol="y").fit(data)
     rows = [("random_forest", n, float(v)) for n, v in zip(names, rf.feature_importances())]
     rows += [("gradient_boosting", n, float(v)) for n, v in zip(names, gb.featureImportances.toArray())]
-    return spark.createDataFrame(rows, "method string, feature string, importance double")
+    return data.sparkSession.createDataFrame(rows, "method string, feature string, importance double")
 
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int = 12) -> DataFrame:
@@ -677,7 +705,10 @@ def shuffles(n_rows: int, n_features: int, repeats: int, seed: int) -> list[tupl
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 30, seed: int = SEED) -> DataFrame:
     """Mean and std of the fall in hold-out R² when one feature is shuffled among all test rows."""
-    data, names = coded_features(spark, data_dir)
+    return permutation_drops(*coded_features(spark, data_dir), repeats, seed)
+
+
+def permutation_drops(data: DataFrame, names: Sequence[str], repeats: int = 30, seed: int = SEED) -> DataFrame:
     data = cut_lineage(data.withColumn("is_test", holdout_flag(SEED, 0.2, ["_pid", "_ptype"])))
     train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
     return shuffled_drops(importance_forest(train), test, names, repeats, seed)
@@ -711,6 +742,53 @@ def shuffled_drops(model, test: DataFrame, names: Sequence[str], repeats: int, s
     )
 
 
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute Shapley value of each feature for the price forest, over all listings."""
+    data, names = coded_features(spark, data_dir)
+    data = cut_lineage(data)
+    return mean_absolute_shap(importance_forest(data), data, names)
+
+
+def mean_absolute_shap(forest: Forest, data: DataFrame, names: Sequence[str]) -> DataFrame:
+    values, expected = shapley_values(forest, data, ["_pid", "_ptype"])
+    log.info("expected price of the forest: %s crore", expected)
+    each = values.select(F.posexplode("shap").alias("f", "value"))
+    feature = F.array(*map(F.lit, names))[F.col("f")].alias("feature")
+    return each.groupBy("f").agg(F.avg(F.abs("value")).alias("mean_abs_shap")).select(feature, "mean_abs_shap")
+
+
+def consensus(scores: DataFrame) -> DataFrame:
+    """Rank features by the mean of their shares in each method's ``scores`` (method, feature, score).
+
+    Only features that every method scored count. A method's scores are divided by their sum.
+    """
+    known = scores.filter(F.col("score").isNotNull())
+    n_methods = scores.select("method").distinct().count()
+    complete = known.groupBy("feature").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == n_methods).drop("_n")
+    kept = known.join(complete, "feature")
+    sums = kept.groupBy("method").agg(F.sum("score").alias("_sum"))
+    means = kept.join(sums, "method").groupBy("feature").agg(F.avg(F.try_divide("score", "_sum")).alias("consensus"))
+    order = Window.orderBy(F.desc("consensus"), "feature")  # one row per feature
+    return means.withColumn("rank", F.row_number().over(order))
+
+
+def consensus_importance(spark: SparkSession, data_dir: str, repeats: int = 30) -> DataFrame:
+    """Average of five importance rankings: forest, boosting, permutation, elimination and Shapley values."""
+    data, names = coded_features(spark, data_dir)
+    return consensus(importance_scores(cut_lineage(data), names, repeats))
+
+
+def importance_scores(data: DataFrame, names: Sequence[str], repeats: int = 30) -> DataFrame:
+    """(method, feature, score) of the five methods, which share one fitted forest."""
+    forest = importance_forest(data)
+    impurity = cut_lineage(impurity_importances(data, names, forest).withColumnRenamed("importance", "score"))
+    # With no feature to drop, elimination ends with the forest it begins with.
+    parts = [impurity, impurity.filter("method = 'random_forest'").withColumn("method", F.lit("elimination"))]
+    parts.append(permutation_drops(data, names, repeats).select(F.lit("permutation").alias("method"), "feature", F.col("mean_drop").alias("score")))
+    parts.append(mean_absolute_shap(forest, data, names).select(F.lit("shap").alias("method"), "feature", F.col("mean_abs_shap").alias("score")))
+    return cut_lineage(reduce(DataFrame.unionByName, parts))
+
+
 def regression_r2(pred: DataFrame) -> float:
     row = pred.agg(
         F.sum((F.col("y") - F.col("prediction")) ** 2).alias("sse"), (F.var_pop("y") * F.count(F.lit(1))).alias("sst")

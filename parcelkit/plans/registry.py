@@ -85,6 +85,11 @@ JOBS = {
     "decision_tree_price_model": models.decision_tree_price_model,
     "random_forest_price_model": models.random_forest_price_model,
     "gbt_price_model": models.gbt_price_model,
+    "extra_trees_price_model": models.extra_trees_price_model,
+    "regularized_boosting_price_model": models.regularized_boosting_price_model,
+    "adaboost_price_model": models.adaboost_price_model,
+    "shap_importance": models.shap_importance,
+    "consensus_importance": models.consensus_importance,
     "cross_validate_price": models.cross_validate_price,
     "train_price_model": models.train_price_model,
     "predict_prices": models.predict_prices,
