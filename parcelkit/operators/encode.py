@@ -2,22 +2,27 @@
 inside every training split.
 
 A fit returns plain statistics (means, levels, group means) computed by one
-aggregate on the executors; only those bounded statistics reach the driver. An
-apply is a projection with literals, so it never shuffles.
+aggregate on the executors. Numbers per level are held as literals, which an apply
+projects without a shuffle; a column with more than ``LITERAL_LEVELS`` levels keeps
+them as a table, which an apply joins, so no number of levels reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelkit.operators.joins import is_small
+from parcelkit.operators.joins import is_small, skew_aware_lookup
+from parcelkit.session import cut_lineage
 
-MAX_LEVELS = 100_000
+# Columns with more levels than this keep their numbers in a table.
+LITERAL_LEVELS = 10_000
+# Indicators are features of their own, and their names stay on the driver.
+MAX_INDICATORS = 100_000
 
 
 @dataclass
@@ -48,37 +53,98 @@ class Standardizer:
         return df.withColumns({f"{c}{suffix}": self.column(c) for c in self.means})
 
 
-def sorted_levels(df: DataFrame, col: str) -> list:
-    """Distinct non-null values of a column in ascending order (bounded, checked)."""
-    levels = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    if not is_small(levels, MAX_LEVELS):
-        raise ValueError(f"column {col} has more than {MAX_LEVELS} levels")
-    return sorted(r[0] for r in levels.collect())
+def distinct_levels(df: DataFrame, col: str) -> DataFrame:
+    return df.select(col).filter(F.col(col).isNotNull()).distinct()
+
+
+def numbered_levels(levels: DataFrame, col: str) -> DataFrame:
+    """``levels`` with ``number``, their position in ascending order from 0.
+
+    The levels are sorted over all tasks; the driver sees one count per partition.
+    """
+    place = cut_lineage(levels.orderBy(col)).withColumn("_at", F.monotonically_increasing_id())
+    part = F.shiftright("_at", 33)
+    counts = sorted(place.groupBy(part.alias("part")).count().collect())
+    before, starts = 0, []
+    for number, rows in counts:
+        starts.append((number, before))
+        before += rows
+    first = levels.sparkSession.createDataFrame(starts, "_part long, _first long")
+    in_part = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    joined = place.withColumn("_part", part).join(F.broadcast(first), "_part")
+    return joined.select(col, (F.col("_first") + in_part).cast("double").alias("number"))
+
+
+@dataclass
+class LevelNumbers:
+    """A number per level of a column, and one for all other values."""
+
+    col: str
+    other: float
+    literals: dict = field(default_factory=dict)
+    table: DataFrame | None = None
+
+    @property
+    def joined(self) -> str:
+        return f"_number_{self.col}"
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Join the numbers of a column with many levels; ``column`` and ``known`` need them."""
+        if self.table is None:
+            return df
+        lookup = self.table.select(F.col(self.col).alias("_level"), F.col("number").alias(self.joined))
+        return skew_aware_lookup(df, lookup, self.col, "_level").drop("_level")
+
+    def _found(self) -> Column:
+        if self.table is not None:
+            return F.col(self.joined)
+        if not self.literals:
+            return F.lit(None).cast("double")
+        pairs = [x for v, n in self.literals.items() for x in (F.lit(v), F.lit(float(n)))]
+        return F.try_element_at(F.create_map(*pairs), F.col(self.col))
+
+    def known(self) -> Column:
+        """True where the value is one of the levels."""
+        return self._found().isNotNull()
+
+    def column(self) -> Column:
+        return F.coalesce(self._found(), F.lit(float(self.other)))
 
 
 @dataclass
 class OrdinalEncoder:
     """0-based codes in ascending binary order; unseen values get one extra code."""
 
-    levels: dict[str, list] = field(default_factory=dict)
+    numbers: dict[str, LevelNumbers] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str]) -> OrdinalEncoder:
-        return cls({c: sorted_levels(df, c) for c in cols})
+        numbers = {}
+        for c in cols:
+            levels = distinct_levels(df, c)
+            if is_small(levels, LITERAL_LEVELS):
+                numbers[c] = cls.from_levels(c, sorted(r[0] for r in levels.collect()))
+            else:
+                table = cut_lineage(numbered_levels(levels, c))
+                numbers[c] = LevelNumbers(c, table.count(), table=table)
+        return cls(numbers)
+
+    @staticmethod
+    def from_levels(col: str, levels: Sequence) -> LevelNumbers:
+        return LevelNumbers(col, len(levels), {v: i for i, v in enumerate(levels)})
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """Join what ``column`` needs for columns with many levels."""
+        for n in self.numbers.values():
+            df = n.attach(df)
+        return df
 
     def column(self, c: str) -> Column:
-        lv = self.levels[c]
-        if not lv:
-            return F.lit(0.0)
-        m = F.create_map(*[x for i, v in enumerate(lv) for x in (F.lit(v), F.lit(float(i)))])
-        return F.coalesce(F.try_element_at(m, F.col(c)), F.lit(float(len(lv))))
+        return self.numbers[c].column()
 
     def apply(self, df: DataFrame, suffix: str = "") -> DataFrame:
-        return df.withColumns({f"{c}{suffix}": self.column(c) for c in self.levels})
-
-    def table(self, spark) -> DataFrame:
-        rows = [(c, str(v), i) for c, lv in self.levels.items() for i, v in enumerate(lv)]
-        return spark.createDataFrame(rows, "column_name string, value string, code int")
+        coded = self.attach(df).withColumns({f"{c}{suffix}": self.column(c) for c in self.numbers})
+        return coded.drop(*[n.joined for n in self.numbers.values()])
 
 
 @dataclass
@@ -89,7 +155,13 @@ class OneHotEncoder:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str]) -> OneHotEncoder:
-        return cls({c: sorted_levels(df, c) for c in cols})
+        found = {}
+        for c in cols:
+            levels = distinct_levels(df, c)
+            if not is_small(levels, MAX_INDICATORS):
+                raise ValueError(f"column {c} would give more than {MAX_INDICATORS} indicators")
+            found[c] = sorted(r[0] for r in levels.collect())
+        return cls(found)
 
     def names(self) -> list[str]:
         return [f"{c}={v}" for c, lv in self.levels.items() for v in lv[1:]]
@@ -102,34 +174,14 @@ class OneHotEncoder:
         return out
 
 
-@dataclass
-class TargetEncoder:
-    """Smoothed group mean: w·mean + (1 − w)·prior, w = 1 / (1 + exp(−(n − k) / f))."""
-
-    col: str = ""
-    prior: float = 0.0
-    encoded: dict = field(default_factory=dict)
-    k: float = 20.0
-    f: float = 10.0
-
-    @classmethod
-    def fit(cls, df: DataFrame, col: str, target: Column, k: float = 20.0, f: float = 10.0) -> TargetEncoder:
-        base = df.select(F.col(col).alias("_g"), target.cast("double").alias("_y"))
-        prior = base.agg(F.avg("_y")).first()[0] or 0.0
-        groups = base.filter(F.col("_g").isNotNull()).groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("m"))
-        if not is_small(groups, MAX_LEVELS):
-            raise ValueError(f"column {col} has more than {MAX_LEVELS} levels")
-        enc = {}
-        for r in groups.collect():
-            w = 1.0 / (1.0 + math.exp(-(r["n"] - k) / f))
-            enc[r["_g"]] = w * r["m"] + (1 - w) * prior
-        return cls(col, float(prior), enc, k, f)
-
-    def column(self) -> Column:
-        if not self.encoded:
-            return F.lit(self.prior)
-        m = F.create_map(*[x for g, v in self.encoded.items() for x in (F.lit(g), F.lit(float(v)))])
-        return F.coalesce(F.try_element_at(m, F.col(self.col)), F.lit(self.prior))
+def target_numbers(df: DataFrame, col: str, target: Column) -> LevelNumbers:
+    """The smoothed mean of the target per level, and the overall mean for other values."""
+    means = cut_lineage(smoothed_group_means(df, col, target))
+    prior = means.filter(F.col(col).isNull()).first()["encoded"] or 0.0
+    levels = means.filter(F.col(col).isNotNull()).select(col, F.col("encoded").alias("number"))
+    if is_small(levels, LITERAL_LEVELS):
+        return LevelNumbers(col, prior, dict(levels.collect()))
+    return LevelNumbers(col, prior, table=levels)
 
 
 def smoothed_group_means(df: DataFrame, col: str, target: Column, k: float = 20.0, f: float = 10.0) -> DataFrame:
@@ -150,10 +202,3 @@ def smoothed_group_means(df: DataFrame, col: str, target: Column, k: float = 20.
         F.col("_prior").alias("encoded"),
     )
     return enc.unionByName(unseen)
-
-
-def recode_map(mapping: Mapping[str, object], c: str) -> Column:
-    """Whole-value remap; unmapped values pass through."""
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    mapped = F.try_element_at(m, F.col(c))
-    return F.coalesce(mapped, F.col(c))

@@ -9,6 +9,7 @@ Furnishing levels come from one k-means fit over scaled count vectors.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -36,7 +37,6 @@ ROOM_FLAGS = {
     "others": "others",
 }
 
-MAX_VOCABULARY = 10_000
 MAX_WEIGHTS_AS_LITERAL = 10_000
 
 
@@ -129,17 +129,20 @@ def with_furnishing_map(df: DataFrame, c: str = "furnishDetails", out: str = "_f
 
 
 def furnishing_vocabulary(df: DataFrame, c: str = "furnishDetails") -> list[str]:
-    """Sorted distinct furnishing item names (a bounded vocabulary, checked)."""
+    """Sorted distinct furnishing item names. Every listing gets a count for each, so they fit a row."""
     names = df.select(F.explode(furnishing_entries(c)["item"]).alias("item")).distinct()
-    if not is_small(names, MAX_VOCABULARY):
-        raise ValueError(f"furnishing vocabulary exceeds {MAX_VOCABULARY} items")
     return sorted(r[0] for r in names.collect())
 
 
+def literal_array(values: Sequence, element: str) -> Column:
+    """One constant of any length, where an expression per element would make a plan too large to compile."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
+
+
 def with_furnishing_counts(df: DataFrame, vocab: Sequence[str], c: str = "furnishDetails", out: str = "_fc") -> DataFrame:
     """Add an array of counts per vocabulary item, in vocabulary order (0 when absent)."""
     m = with_furnishing_map(df, c, "_fm")
-    counts = F.array(*[F.coalesce(F.try_element_at(F.col("_fm"), F.lit(v)), F.lit(0)) for v in vocab])
+    counts = F.transform(literal_array(vocab, "string"), lambda v: F.coalesce(F.try_element_at(F.col("_fm"), v), F.lit(0)))
     return m.withColumn(out, counts).drop("_fm")
 
 
@@ -147,7 +150,7 @@ def furnishing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing and furnishing item with its count."""
     df = listings(spark, data_dir)
     vocab = furnishing_vocabulary(df)
-    v = F.array(*[F.lit(x) for x in vocab])
+    v = literal_array(vocab, "string")
     counted = with_furnishing_counts(df, vocab)
     return counted.select(*KEY, F.explode(F.arrays_zip(v.alias("item"), F.col("_fc").alias("count"))).alias("e")).select(
         *KEY, F.col("e.item").alias("item"), F.col("e.count").cast("int").alias("count")
@@ -171,8 +174,8 @@ def scaled_counts(df: DataFrame, vocab: Sequence[str], counts_col: str = "_fc")
     by_pos = {r["pos"]: r for r in stats}
     means = [float(by_pos[i]["m"] or 0.0) if i in by_pos else 0.0 for i in range(n_items)]
     stds = [float(by_pos[i]["s"] or 0.0) if i in by_pos else 0.0 for i in range(n_items)]
-    mean_arr = F.array(*[F.lit(m) for m in means])
-    inv_arr = F.array(*[F.lit(1.0 / s if s > 0 else 0.0) for s in stds])
+    mean_arr = literal_array(means, "double")
+    inv_arr = literal_array([1.0 / s if s > 0 else 0.0 for s in stds], "double")
     z = F.transform(
         F.col(counts_col),
         lambda x, i: (x.cast("double") - F.element_at(mean_arr, i + 1)) * F.element_at(inv_arr, i + 1),

@@ -30,7 +30,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelkit.operators.encode import OneHotEncoder, OrdinalEncoder, Standardizer
+from parcelkit.operators.encode import LevelNumbers, OneHotEncoder, OrdinalEncoder, Standardizer
 from parcelkit.operators.extra_trees import ExtraTrees
 from parcelkit.operators.forest import Forest, grow_forest, node_memory_mb
 from parcelkit.operators.level_trees import adaptive_boost, boost
@@ -104,25 +104,31 @@ class BasePreprocessor:
 
     def transform(self, df: DataFrame) -> DataFrame:
         names = self.feature_names()
-        wide = df.select("*", *[c.alias(f"_f{i}") for i, c in enumerate(self.columns())])
+        wide = self.codes.attach(df).select("*", *[c.alias(f"_f{i}") for i, c in enumerate(self.columns())])
         assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(names))], outputCol="features")
-        return assembler.transform(wide).drop(*[f"_f{i}" for i in range(len(names))])
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "means": self.scaler.means,
-                "stds": self.scaler.stds,
-                "levels": self.codes.levels,
-                "onehot": self.extra_onehot.levels if self.extra_onehot else None,
-            }
-        )
+        joined = [n.joined for n in self.codes.numbers.values()]
+        return assembler.transform(wide).drop(*[f"_f{i}" for i in range(len(names))], *joined)
+
+    def save(self, path: str) -> str:
+        """Write the levels of columns with many of them below ``path``; the rest is returned as JSON."""
+        levels, tables = {}, {}
+        for c, n in self.codes.numbers.items():
+            if n.table is None:
+                levels[c] = list(n.literals)
+            else:
+                n.table.write.parquet(os.path.join(path, "levels", c))
+                tables[c] = n.other
+        onehot = self.extra_onehot.levels if self.extra_onehot else None
+        return json.dumps({"means": self.scaler.means, "stds": self.scaler.stds, "levels": levels, "level_tables": tables, "onehot": onehot})
 
     @classmethod
-    def from_json(cls, text: str) -> BasePreprocessor:
+    def load(cls, spark: SparkSession, text: str, path: str) -> BasePreprocessor:
         d = json.loads(text)
+        numbers = {c: OrdinalEncoder.from_levels(c, levels) for c, levels in d["levels"].items()}
+        for c, other in d.get("level_tables", {}).items():
+            numbers[c] = LevelNumbers(c, other, table=spark.read.parquet(os.path.join(path, "levels", c)))
         oh = OneHotEncoder(d["onehot"]) if d.get("onehot") else None
-        return cls(Standardizer(d["means"], d["stds"]), OrdinalEncoder(d["levels"]), oh)
+        return cls(Standardizer(d["means"], d["stds"]), OrdinalEncoder(numbers), oh)
 
 
 def estimator(name: str, n_train: int = 1, y_std: float = 1.0):
@@ -324,7 +330,7 @@ def mean_prediction(df: DataFrame, forests: Iterator[Forest]) -> DataFrame:
 def save_preprocessing(prep: BasePreprocessor, n_trees: int, features: DataFrame, path: str) -> None:
     """Save the training feature table, then the preprocessing, which marks the model as complete."""
     features.select(*KEY, "features", "y").write.parquet(os.path.join(path, "training_features"))
-    row = [(prep.to_json(), n_trees)]
+    row = [(prep.save(path), n_trees)]
     spark = features.sparkSession
     spark.createDataFrame(row, "preprocessing string, n_trees int").write.json(os.path.join(path, "preprocessing"))
 
@@ -356,13 +362,14 @@ def request_features(requests: DataFrame) -> DataFrame:
 
 def predict(prep: BasePreprocessor, forests: Iterator[Forest], requests: DataFrame) -> DataFrame:
     """Price in crore per request; null for a null feature or an unseen category."""
-    req = request_features(requests)
+    req = prep.codes.attach(request_features(requests))
     ok = F.lit(True)
     for c in FEATURES:
         ok = ok & F.col(c).isNotNull()
     for c in CATEGORICAL:
-        ok = ok & F.col(c).isin(prep.codes.levels.get(c, []))
-    ready = prep.transform(req.withColumn("_ok", ok).fillna(0, subset=NUMERIC)).select("request_id", "_ok", "features")
+        ok = ok & prep.codes.numbers[c].known()
+    req = req.withColumn("_ok", ok).fillna(0, subset=NUMERIC).select("request_id", *FEATURES, "_ok")
+    ready = prep.transform(req).select("request_id", "_ok", "features")
     return mean_prediction(ready, forests).select("request_id", F.when(F.col("_ok"), F.expm1("pred")).alias("predicted_price"))
 
 
@@ -375,7 +382,7 @@ def predict_prices(spark: SparkSession, data_dir: str, model_dir: str | None = N
         path = latest_version(spark, folder, "preprocessing/_SUCCESS")
     saved = spark.read.json(os.path.join(path, "preprocessing")).first()
     forests = load_parts(saved["n_trees"], os.path.join(path, "forest"))
-    return predict(BasePreprocessor.from_json(saved["preprocessing"]), forests, read_table(spark, data_dir, "valuation_requests"))
+    return predict(BasePreprocessor.load(spark, saved["preprocessing"], path), forests, read_table(spark, data_dir, "valuation_requests"))
 
 
 # ---------------------------------------------------------------- insights
@@ -528,7 +535,7 @@ def effect_sizes_of(model_table: DataFrame) -> DataFrame:
 def coded_design(df: DataFrame, target: str = "price") -> tuple[DataFrame, list[str]]:
     """All twelve features as ordinal codes / numbers, z-scored, raw price label ``y``."""
     codes = OrdinalEncoder.fit(df, CATEGORICAL)
-    wide = df.select(
+    wide = codes.attach(df).select(
         F.col("property_id").alias("_pid"), F.col("property_type").alias("_ptype"), F.col(target).alias("y"), *[F.col(c).cast("double").alias(c) for c in NUMERIC], *[codes.column(c).alias(c) for c in CATEGORICAL]
     )
     return wide, list(FEATURES)
@@ -641,7 +648,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     listings = listings.withColumn("furnishing_type", F.col("furnishing_type").cast("string"))
     codes = OrdinalEncoder.fit(listings, CATEGORICAL)
     numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC + LEFT_OUT]
-    coded = listings.select(
+    coded = codes.attach(listings).select(
         F.col("property_id").alias("_pid"),
         F.col("property_type").alias("_ptype"),
         F.col("price").alias("y"),

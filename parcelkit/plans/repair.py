@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelkit.functions.text import derive_area, leading_number
 from parcelkit.operators import stats as st
-from parcelkit.operators.encode import OrdinalEncoder, Standardizer, smoothed_group_means
+from parcelkit.operators.encode import Standardizer, smoothed_group_means
 from parcelkit.operators.joins import is_small, patch_cells, sized_join
 from parcelkit.operators.quantiles import grouped_quantiles, quantile_columns
 from parcelkit.operators.rows import hash_unit
@@ -359,5 +359,4 @@ __all__ = [
     "sector_target_encoding",
     "standardize_numeric",
     "treat_outliers",
-    "OrdinalEncoder",
 ]

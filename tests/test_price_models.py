@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelkit.operators.encode import OneHotEncoder, OrdinalEncoder, Standardizer, TargetEncoder, smoothed_group_means
+from parcelkit.operators.encode import OneHotEncoder, OrdinalEncoder, Standardizer, smoothed_group_means, target_numbers
 from parcelkit.plans import models
 
 SCHEMA = (
@@ -122,8 +122,33 @@ def test_encoders(spark):
     hot = OneHotEncoder.fit(df, ["c"])
     assert hot.names() == ["c=b"] and [r[0] for r in unseen.select(*hot.columns()).collect()] == [0, 1, 0, 0]
     weight = 1 / (1 + math.exp(-(2 - 20) / 10))
-    target = TargetEncoder.fit(df, "c", F.col("x"))
+    target = target_numbers(df, "c", F.col("x"))
     want = weight * 3.0 + (1 - weight) * 3.0
     assert unseen.select(target.column().alias("t")).collect()[0]["t"] == pytest.approx(want)
     table = {r["c"]: (r["n"], r["encoded"]) for r in smoothed_group_means(df, "c", F.col("x")).collect()}
     assert table["a"] == (2, pytest.approx(want)) and table[None] == (0, 3.0)
+
+
+def test_columns_with_many_levels_join_a_table(spark, monkeypatch):
+    rows = [(f"v{i % 37:02d}", float(i % 37)) for i in range(200)] + [(None, 5.0)]
+    df = spark.createDataFrame(rows, "c string, x double").repartition(5)
+    unseen = spark.createDataFrame([("v00",), ("v36",), ("new",), (None,)], "c string")
+    few = OrdinalEncoder.fit(df, ["c"]), target_numbers(df, "c", F.col("x"))
+    monkeypatch.setattr("parcelkit.operators.encode.LITERAL_LEVELS", 10)
+    many = OrdinalEncoder.fit(df, ["c"]), target_numbers(df, "c", F.col("x"))
+    assert few[0].numbers["c"].table is None and many[0].numbers["c"].table is not None
+    for frame in (df, unseen):
+        codes = [sorted(r["c"] for r in encoder.apply(frame).collect()) for encoder in (few[0], many[0])]
+        means = [sorted(r[0] for r in n.attach(frame).select(n.column()).collect()) for n in (few[1], many[1])]
+        assert codes[0] == codes[1] and means[0] == pytest.approx(means[1])
+    assert sorted(r["c"] for r in many[0].apply(unseen).collect()) == [0, 36, 37, 37]
+
+
+def test_preprocessing_with_many_levels_survives_saving(spark, table, monkeypatch, tmp_path):
+    labelled = models.with_label(table)
+    few = models.BasePreprocessor.fit(labelled, onehot=["agePossession"])
+    monkeypatch.setattr("parcelkit.operators.encode.LITERAL_LEVELS", 3)
+    many = models.BasePreprocessor.fit(labelled, onehot=["agePossession"])
+    again = models.BasePreprocessor.load(spark, many.save(str(tmp_path)), str(tmp_path))
+    want, *got = [{r["property_id"]: r["features"] for r in p.transform(labelled).collect()} for p in (few, many, again)]
+    assert got == [want, want]
