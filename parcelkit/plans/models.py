@@ -30,6 +30,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelkit.operators.averaged_fit import fit_kernel_regression, fit_network
 from parcelkit.operators.encode import LevelNumbers, OneHotEncoder, OrdinalEncoder, Standardizer
 from parcelkit.operators.extra_trees import ExtraTrees
 from parcelkit.operators.forest import Forest, grow_forest, node_memory_mb
@@ -162,6 +163,10 @@ def fit_model(name: str, train: DataFrame, n_train: int, y_std: float):
         return boost(train)
     if name == "adaboost":
         return adaptive_boost(train)
+    if name == "svr":
+        return fit_kernel_regression(train, KEY, seed=SEED)
+    if name == "mlp":
+        return fit_network(train, KEY, seed=SEED)
     return estimator(name, n_train, y_std).fit(train)
 
 
@@ -245,6 +250,16 @@ def adaboost_price_model(spark, data_dir):
     return holdout_fit(spark, data_dir, "adaboost")
 
 
+def svr_price_model(spark, data_dir):
+    """Hold-out score of a support vector regression with an approximated Gaussian kernel."""
+    return holdout_fit(spark, data_dir, "svr")
+
+
+def mlp_price_model(spark, data_dir):
+    """Hold-out score of a neural network with one hidden layer of 100 units."""
+    return holdout_fit(spark, data_dir, "mlp")
+
+
 def with_folds(df: DataFrame, k: int, seed: int = SEED, key: Sequence[str] = KEY) -> DataFrame:
     """Add ``fold`` 1…k: rows in the order of a seeded hash of the key, cut into k parts of near-equal size."""
     drawn = df.withColumn("_u", hash_unit(seed + 1, key))

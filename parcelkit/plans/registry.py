@@ -5,7 +5,7 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from parcelkit.plans import eda, features, listings, market, models, recommender, refresh, repair
+from parcelkit.plans import eda, features, leaderboard, listings, market, models, recommender, refresh, repair
 from parcelkit.streaming import ingest
 
 JOBS = {
@@ -88,6 +88,9 @@ JOBS = {
     "extra_trees_price_model": models.extra_trees_price_model,
     "regularized_boosting_price_model": models.regularized_boosting_price_model,
     "adaboost_price_model": models.adaboost_price_model,
+    "svr_price_model": models.svr_price_model,
+    "mlp_price_model": models.mlp_price_model,
+    "linear_price_leaderboard": leaderboard.linear_price_leaderboard,
     "shap_importance": models.shap_importance,
     "consensus_importance": models.consensus_importance,
     "cross_validate_price": models.cross_validate_price,
