@@ -152,3 +152,19 @@ def test_preprocessing_with_many_levels_survives_saving(spark, table, monkeypatc
     again = models.BasePreprocessor.load(spark, many.save(str(tmp_path)), str(tmp_path))
     want, *got = [{r["property_id"]: r["features"] for r in p.transform(labelled).collect()} for p in (few, many, again)]
     assert got == [want, want]
+
+
+def test_requests_are_priced_alike_with_many_levels(spark, table, monkeypatch):
+    labelled = models.with_label(table)
+    asked = labelled.select(F.col("property_id").alias("request_id"), *models.FEATURES).filter("request_id < 'p13'")
+    odd = asked.limit(1).withColumns({"request_id": F.lit("unseen"), "sector": F.lit("sector 99")})
+    empty = asked.limit(1).withColumns({"request_id": F.lit("empty"), "bathroom": F.lit(None).cast("int")})
+    requests = asked.unionByName(odd).unionByName(empty).cache()
+    prices = []
+    for most in (10_000, 3):
+        monkeypatch.setattr("parcelkit.operators.encode.LITERAL_LEVELS", most)
+        prep = models.BasePreprocessor.fit(labelled)
+        forest = models.grow_forest(prep.transform(labelled), 8, models.KEY, seed=1)
+        prices.append({r["request_id"]: r["predicted_price"] for r in models.predict(prep, iter([forest]), requests).collect()})
+    assert prices[0] == pytest.approx(prices[1]) and len(prices[0]) == requests.count()
+    assert {k for k, v in prices[0].items() if v is None} == {"unseen", "empty"}
