@@ -5,7 +5,24 @@ Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from parcelkit.plans import eda, features, leaderboard, listings, market, models, recommender, refresh, repair
+from parcelkit.plans import (
+    comparables,
+    drift,
+    eda,
+    exchange,
+    features,
+    leaderboard,
+    listings,
+    market,
+    models,
+    name_suggestions,
+    premiums,
+    price_index,
+    recommender,
+    refresh,
+    repair,
+    same_homes,
+)
 from parcelkit.streaming import ingest
 
 JOBS = {
@@ -108,4 +125,11 @@ JOBS = {
     "listing_price_history": market.listing_price_history,
     "asking_vs_catalogue_price": market.asking_vs_catalogue_price,
     "refresh_model_data": refresh.refresh_model_data,
+    "value_by_comparables": comparables.value_by_comparables,
+    "exchange_listings_csv": exchange.exchange_listings_csv,
+    "same_home_ads": same_homes.same_home_ads,
+    "amenity_premiums": premiums.amenity_premiums,
+    "quality_adjusted_price_index": price_index.quality_adjusted_price_index,
+    "request_drift_report": drift.request_drift_report,
+    "suggest_project_names": name_suggestions.suggest_project_names,
 }

@@ -8,6 +8,7 @@ CSV is supported for hand-offs with tools that only speak CSV.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +62,38 @@ def read_csv(spark: SparkSession, path: str, schema=None, multiline: bool = True
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a header CSV with doubled-quote escaping, for hand-off to CSV-only tools."""
     df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+
+
+# Settings under which a CSV file keeps every cell: times in UTC to the microsecond, outer spaces, line breaks.
+EXACT_CSV = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+# Files whose cells may hold line breaks are read by one task each.
+ROWS_PER_CSV_FILE = 200_000
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files that ``read_exact_csv`` reads back without any loss.
+
+    A missing value is an empty cell, an empty text is a pair of quotes.
+    """
+    df.write.options(**EXACT_CSV, maxRecordsPerFile=ROWS_PER_CSV_FILE, nullValue="", emptyValue='""').csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read files of ``write_exact_csv`` with their column types; a malformed row ends the job.
+
+    The reader replaces missing values by a mark of its own. The mark is drawn anew for each
+    read, so no text in the files can be taken for it.
+    """
+    mark = uuid.uuid4().hex
+    options = {**EXACT_CSV, "multiLine": True, "mode": "FAILFAST", "nullValue": mark, "emptyValue": ""}
+    return spark.read.schema(schema).options(**options).csv(path)
