@@ -1,4 +1,4 @@
-"""Shards of near-equal bytes, words and rows, with equal texts kept together.
+"""Shards of near-equal bytes, tokens and rows, with equal texts kept together.
 
 Vector bin packing on a summary of bounded size: groups of equal texts are summed
 into cells by a hash, large groups stand alone, and each cell goes to the shard
@@ -9,11 +9,15 @@ documents there are, so the choice itself takes no cluster time.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.llm.numbering import number_within
+from parcelkit.llm.token_counts import count_tokens
 from parcelkit.session import cut_lineage
 from parcelkit.sources.tables import read_table
 
@@ -25,8 +29,6 @@ PIECE_SHARE = 1 / 8
 # Pieces of a split group hold about this many rows at least, so that their sizes are near equal.
 PIECE_ROWS = 64
 
-SIZES = ["size", "words", "rows"]
-
 
 def place_vectors(items: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each item; ``items`` has one row per item and one column per dimension.
@@ -76,22 +78,23 @@ def even_out(shares: np.ndarray, chosen: np.ndarray, free: np.ndarray, tolerance
         free[empty] -= moved[i, j]
 
 
-def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16, sizes: Sequence[str] = ("size", "words")) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in a shard) to sized documents.
 
-    Needs doc_id, text_group (equal for equal texts), size and words, and keeps these
-    columns. Equal texts share a shard unless their group is larger than a whole
+    Needs doc_id, text_group (equal for equal texts) and the columns ``sizes``, which are
+    balanced together with the number of rows; all columns are kept. Equal texts share a shard unless their group is larger than a whole
     one; such a group is split by a hash of doc_id. ``docs`` is read several times, so
     pass a stored table. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    sums = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows")]
+    measures = [*sizes, "rows"]
+    sums = [*[F.sum(c).alias(c) for c in sizes], F.count(F.lit(1)).alias("rows")]
     groups = docs.groupBy("text_group").agg(*sums)
     total = docs.agg(*sums).first()
     if not total["rows"]:
         return docs.select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")).limit(0)
 
-    share = F.greatest(*[F.col(c) / F.lit(float(total[c] or 1)) for c in SIZES])
+    share = F.greatest(*[F.col(c) / F.lit(float(total[c] or 1)) for c in measures])
     wanted = F.ceil(share * F.lit(shards / PIECE_SHARE))
     pieces = F.when(share > 1 / shards, F.greatest(F.lit(1), F.least(wanted, F.floor(F.col("rows") / PIECE_ROWS))))
     pieces = F.coalesce(pieces, F.lit(1))
@@ -102,15 +105,15 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
             F.when(own, F.col("text_group")).alias("large_group"),
             F.when(~own, cell).alias("cell"),
             F.when(own, pieces).otherwise(F.lit(1)).cast("int").alias("pieces"),
-            *SIZES,
+            *measures,
         )
         .groupBy("large_group", "cell", "pieces")
-        .agg(*[F.sum(c).alias(c) for c in SIZES])
+        .agg(*[F.sum(c).alias(c) for c in measures])
     )
     # At most CELLS cells and 1 / LARGE_SHARE large groups per dimension.
     rows = sorted(summary.collect(), key=lambda r: (r["cell"] is None, r["cell"], r["large_group"]))
     units = [(r["large_group"], r["cell"], p, r["pieces"]) for r in rows for p in range(r["pieces"])]
-    vectors = np.array([[r[c] / r["pieces"] for c in SIZES] for r in rows for _ in range(r["pieces"])], float)
+    vectors = np.array([[r[c] / r["pieces"] for c in measures] for r in rows for _ in range(r["pieces"])], float)
     placed = [(*u, int(s)) for u, s in zip(units, place_vectors(vectors, shards))]
     table = spark.createDataFrame(placed, "large_group string, cell long, piece int, pieces int, shard int")
 
@@ -143,10 +146,15 @@ def text_sizes(text: Column) -> dict[str, Column]:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the whole ``documents`` table into 16 shards of near-equal bytes."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = cut_lineage(docs.select("doc_id", *[c.alias(n) for n, c in text_sizes(F.col("text")).items()]))
-    return assign_shards(sized).select(
+    """Deal the whole ``documents`` table into 16 shards of near-equal bytes, and near-equal tokens as far as possible."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sizes = text_sizes(F.col("text"))
+    kept = ["doc_id", "text_group", "size", "text_crc32"]
+    counted = count_tokens(docs.withColumns({name: sizes[name] for name in kept[1:]}), model, kept)
+    sized = cut_lineage(counted.select(*kept, F.col("n_tokens").alias("tokens")))
+    return assign_shards(sized, sizes=("size", "tokens")).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -154,5 +162,5 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("shard").cast("int").alias("shard"),
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
-        "words",
+        "tokens",
     )

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelkit.sources.tables import read_table
 
@@ -41,8 +42,8 @@ def pre_tokens(text: str) -> list[str]:
     return text.split(" ")
 
 
-def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """``n_bytes`` and ``n_tokens`` of each row for a sentencepiece vocabulary.
+def count_tokens(docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` with ``n_bytes`` and ``n_tokens`` of each row's text for a sentencepiece vocabulary.
 
     A null or empty text has no tokens. Rows are counted one by one, repeated ones too.
     """
@@ -55,7 +56,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(low, TEXTS_AT_ONCE)
-                texts = [t or "" for t in part.column(1).to_pylist()]
+                texts = [t or "" for t in part.column(len(keep)).to_pylist()]
                 words = [pre_tokens(t) for t in texts]
                 if len(pieces) > WORDS_KEPT:
                     pieces = {}
@@ -65,10 +66,11 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
                 counts = [sum(map(pieces.__getitem__, w)) for w in words]
                 sizes = np.array([len(t.encode()) for t in texts], np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
+                    [*part.columns[:-1], pa.array(sizes), pa.array(counts, pa.int64())], [*keep, "n_bytes", "n_tokens"]
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
+    schema = StructType(docs.select(*keep).schema.fields).add("n_bytes", "long").add("n_tokens", "long")
+    return docs.select(*keep, "text").mapInArrow(run, schema)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

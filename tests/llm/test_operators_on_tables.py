@@ -132,6 +132,16 @@ def test_a_group_of_copies_larger_than_a_shard_is_split(spark):
     assert len(load) == 8 and load.max() < 1.3 * load.min()
 
 
+def test_tokens_are_balanced_beside_bytes(spark):
+    """Half of the documents hold ten times as many tokens a byte as the others."""
+    rows = [(i, f"g{i}", 100 + i % 50, (100 + i % 50) * (10 if i < 3000 else 1)) for i in range(6000)]
+    sized = spark.createDataFrame(rows, "doc_id long, text_group string, size long, tokens long")
+    load = sharding.assign_shards(sized, 8, ("size", "tokens")).groupBy("shard").sum("size", "tokens").toPandas()
+    assert len(load) == 8
+    for measure in ("sum(size)", "sum(tokens)"):
+        assert load[measure].max() < 1.01 * load[measure].min()
+
+
 def test_copies_that_fit_a_shard_stay_together(spark):
     rows = [(i, "same text" if i % 10 == 0 else f"text {i:04d}") for i in range(4000)]  # 0.8 of a shard
     docs = spark.createDataFrame(rows, "doc_id long, text string")
