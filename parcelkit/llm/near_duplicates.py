@@ -1,10 +1,12 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 Each distinct set of five-word shingles gets a MinHash signature of one-byte symbols.
-Similar sets differ in few symbols. The first 48 symbols are split into 8 chunks of 6:
-if two signatures differ there in at most 15 places, some chunk differs in at most one
+Similar sets differ in few symbols. The first 126 symbols are split into 21 chunks of 6:
+if two signatures differ there in at most 41 places, some chunk differs in at most one
 (pigeonhole). Every chunk is therefore indexed six times, each time with another
-symbol left out, and all pairs under that distance meet under a common key.
+symbol left out, and all pairs under that distance meet under a common key. Of pairs that
+differ in more places nearly all meet too: at a similarity of 80 %, one pair in some
+billions has no chunk that differs in at most one place.
 
 Sets that meet and have close signatures form families. Inside a family the full
 shingle sets decide which documents are linked. Both steps pass on only enough links
@@ -31,10 +33,10 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 
 SYMBOLS = 128
-CHUNKS = 8
+CHUNKS = 21
 CHUNK_SYMBOLS = 6
 # Standard deviations above the expected number of differing symbols that similar sets may still have.
-MAY_DEVIATE = 4.2
+MAY_DEVIATE = 6.5
 # Keys and families with more documents are compared in blocks of this size.
 BLOCK_ROWS = 500
 # Pairs found in one comparison before their documents are joined up.
@@ -82,7 +84,7 @@ def signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 
 
 def may_differ(similar_percent: int) -> int:
-    """Symbols in which the signatures of sets with this similarity may differ: 36 at 85 %, 45 at 80 %."""
+    """Symbols in which the signatures of sets with this similarity may differ: 45 at 85 %, 55 at 80 %."""
     apart = 1 - similar_percent / 100
     return round(SYMBOLS * apart + MAY_DEVIATE * (SYMBOLS * apart * (1 - apart)) ** 0.5)
 
