@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit.session import cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(id, component) for every id in ``links`` (a, b); a component is named by its smallest id.
+    """(id, component) for every id that ``links`` (a, b) tie to another; a component is named by its smallest id.
 
     In each round every node ties itself and its neighbours to the smallest id among
     them. Links shrink to stars around the smallest id of each component, in a number of
@@ -17,9 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ever gathered in one place, and each round is stored, so a lost executor costs one
     round at most.
     """
-    # The larger id first; a self-link keeps a node without partners.
-    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    stars, state = stored(stars)
+    stars, state = stored(few_links(links))
     while state[0]:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
@@ -36,6 +34,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def few_links(links: DataFrame) -> DataFrame:
+    """Links (a, b), a > b, that connect the same ids as ``links`` and are about as few as the ids.
+
+    Every id is tied to its smallest neighbour, and so are its other smaller neighbours. In a dense
+    group these are the same few for all members, so that most of the new links are equal.
+    """
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    down = down.withColumn("near", F.min("b").over(Window.partitionBy("a")))
+    ties = F.array(F.struct("a", F.col("near").alias("b")), F.struct(F.col("b").alias("a"), F.col("near").alias("b")))
+    tied = down.select(F.inline(ties))
+    return tied.filter("a > b").distinct()
+
+
 def stored(links: DataFrame) -> tuple[DataFrame, tuple]:
     """The links written to the checkpoint folder, with their number and a checksum of them."""
     kept = cut_lineage(links)

@@ -227,7 +227,7 @@ def close_signatures(sets: DataFrame, similar_percent: int) -> DataFrame:
             yield forest(ids, labels)
 
     places = in_blocks(index_keys(sets), "key").join(sets, F.col("_id") == F.col("id"))
-    ordered = places.select("cell", "id", "n_shingles", "signature").repartition("cell").sortWithinPartitions("cell")
+    ordered = places.select("cell", "id", "n_shingles", "signature").repartition("cell").sortWithinPartitions("cell", "id")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -282,7 +282,7 @@ def confirmed_links(families: DataFrame, docs: DataFrame, similar_percent: int)
     texts = docs.join(ids, docs["doc_id"] == F.col("_id"), "left_semi").select("doc_id", "text")
     sets = texts.mapInArrow(shingled, "id long, shingles array<long>")
     places = in_blocks(families, "component").join(sets, F.col("_id") == F.col("id"))
-    ordered = places.select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell")
+    ordered = places.select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell", "id")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
