@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from parcelkit.operators import forest
 from parcelkit.operators.forest import Forest, grow_forest
 from parcelkit.plans.market import price_versions
 from parcelkit.plans.models import grow_in_parts, load_parts, mean_prediction, shuffled_drops, shuffles, with_contiguous_folds
@@ -42,6 +43,25 @@ def test_forest_finds_the_planted_signal_and_survives_saving(planted, tmp_path):
     assert before == after
 
 
+def test_large_nodes_split_across_tasks_give_the_same_forest(planted, monkeypatch):
+    def predictions():
+        # Not so deep that two cuts of a node are equally good.
+        grown = grow_forest(planted, 3, KEY, max_depth=4)
+        return len(grown.sizes), grown.feature_importances(), {r.property_id: r.pred for r in grown.transform(planted).collect()}
+
+    pieces, weight, whole = predictions()
+    monkeypatch.setattr(forest, "TASK_ROWS", 60)
+    more_pieces, same_weight, split = predictions()
+    assert pieces == 3 and more_pieces > 12 and len(whole) == 400
+    assert split == pytest.approx(whole) and same_weight == pytest.approx(weight)
+
+
+def test_single_tree_fits_every_row(planted):
+    tree = grow_forest(planted.filter("x2 < 0.5"), 1, KEY, bootstrap=False)
+    far = tree.transform(planted.filter("x2 < 0.5")).filter("abs(pred - y) > 0.05").count()
+    assert far == 0
+
+
 def test_forest_grown_in_parts_predicts_the_mean_of_all_trees(planted, tmp_path):
     grown = mean_prediction(planted, grow_in_parts(planted, 108, str(tmp_path)))
     loaded = mean_prediction(planted, load_parts(108, str(tmp_path)))
