@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from parcelkit.operators import extra_trees, level_trees
+from parcelkit.operators import extra_trees, level_trees, subtrees
 from parcelkit.operators.extra_trees import ExtraTrees
 
 
@@ -96,3 +96,22 @@ def test_no_training_rows(spark, planted):
     none = df.filter(F.lit(False))
     assert ExtraTrees(none, 2, ["id"]).transform(df).filter("pred is not null").count() == 0
     assert set(predictions(level_trees.boost(none), df.limit(3))) == {0.0}
+
+
+def test_sums_by_table_and_by_sorting_grow_the_same_tree(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = np.stack([rng.integers(0, k, 3000) for k in (2, 2, 7, 200)]).astype(np.uint8)
+    label = rng.integers(0, 50, 3000) + 10.0 * bins[0] + bins[3]
+    weight = rng.integers(1, 4, 3000).astype(float)
+    grown = []
+    for share in (0, 10**6):  # always sort, always use a table
+        monkeypatch.setattr(subtrees, "TABLE_SHARE", share)
+        nodes, gains = subtrees.grow(bins, label, weight, np.array([2, 2, 7, 200]), 30)
+        at = subtrees.leaves(nodes, bins.T)
+        assert np.bincount(at, weight, len(nodes))[at] == pytest.approx(nodes["count"][at])
+        # Rows that are alike share a leaf, and its value is their weighted mean.
+        means = np.bincount(at, weight * label, len(nodes))[at] / nodes["count"][at]
+        assert nodes["value"][at] == pytest.approx(means)
+        grown.append((nodes["value"][at], gains))
+    assert grown[0][0] == pytest.approx(grown[1][0])
+    assert grown[0][1] == pytest.approx(grown[1][1])
